@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aqicast.functions.aqi import aqi_category
 from aqicast.operators import readings as ops
 from aqicast.sources.tables import Tables
+from aqicast.streaming import readings as stream_ops
 
 # First and last local day of the reading span of the network.
 SPAN_START = "2024-09-01"
@@ -112,3 +113,15 @@ def readings_with_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.localize(t.hourly_readings, zones_of(t)).drop("tz").withColumn(
         "reading_date", F.to_date("ts")
     )
+
+
+def stream_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings the streaming daily close drops as too late, per site and local day."""
+    t = Tables(spark, data_dir)
+    return stream_ops.dropped_readings(t.hourly_readings, zones_of(t))
+
+
+def daily_aqi_closed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the streaming daily close emits, computed as one batch over the whole table."""
+    t = Tables(spark, data_dir)
+    return stream_ops.closed_days_batch(t.hourly_readings, zones_of(t))
