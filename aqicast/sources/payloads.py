@@ -106,13 +106,16 @@ def reason_counts(payloads: DataFrame) -> DataFrame:
 def payload_means(payloads: DataFrame) -> DataFrame:
     """Per payload: ``n_values`` (non-null PM2.5 entries of a readable body) and their plain mean.
 
-    The sum runs in the body's own entry order, so the mean is the same however
-    the payloads are partitioned.
+    The sum is exact (decimal arithmetic, rounded to double once), so a mean
+    that lands on an AQI rounding tie is not pushed across it by float error.
     """
     parsed = with_parsed(payloads)
     values = F.when(F.col("readable"), pm25_values(F.col("doc"))).otherwise(F.array().cast("array<double>"))
     n = F.size(values)
-    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    exact = "decimal(30,10)"
+    total = F.aggregate(
+        values, F.lit(0).cast(exact), lambda acc, v: (acc + v.cast(exact)).cast(exact)
+    ).cast("double")
     return parsed.select(
         "payload_id",
         "site_id",
