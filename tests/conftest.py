@@ -44,3 +44,10 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows table folder next to the scale folders")
     return path
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(spark) -> str:
+    from tests.tiny_network import write_network
+
+    return write_network(spark, tempfile.mkdtemp(prefix="aqicast-tiny-"))
