@@ -61,9 +61,13 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
 
 def _valid_local_readings(readings: DataFrame, zones: DataFrame, wanted: DataFrame | None) -> DataFrame:
     r = readings.select("reading_id", "site_id", "ts", "pm25").filter(valid_pm25("pm25"))
+    if wanted is None:
+        # de-duplicate first: the zone join and local-day conversion then run on
+        # distinct readings, after the shuffle, with full parallelism
+        return localize(distinct_readings(r), zones)
+    # only some site-days wanted: localize and filter before the shuffle
     r = localize(r, zones)
-    if wanted is not None:
-        r = r.join(broadcast_if_small(wanted.select("site_id", "day").distinct()), ["site_id", "day"], "left_semi")
+    r = r.join(broadcast_if_small(wanted.select("site_id", "day").distinct()), ["site_id", "day"], "left_semi")
     return distinct_readings(r)
 
 
@@ -112,17 +116,17 @@ def county_daily_aqi_from_readings(readings: DataFrame, zones: DataFrame) -> Dat
 
 def reading_quality(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Validation counts per site and local day over delivered and distinct readings."""
-    r = localize(readings.select("reading_id", "site_id", "ts", "pm25", "received_at"), zones)
-    per_reading = r.groupBy("site_id", "day", "reading_id").agg(
+    per_reading = readings.groupBy("reading_id").agg(
         F.count(F.lit(1)).alias("copies"),
+        F.first("site_id").alias("site_id"),
         F.first("pm25").alias("pm25"),
         F.first("ts").alias("ts"),
         F.first("received_at").alias("received_at"),
-        F.first("tz").alias("tz"),
     )
+    r = localize(per_reading, zones)
     pm = F.col("pm25")
     late = F.col("received_at") > day_end("day", "tz") + F.expr(LATE_AFTER)
-    return per_reading.groupBy("site_id", "day").agg(
+    return r.groupBy("site_id", "day").agg(
         F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.count_if(pm.isNull()).alias("n_null"),
@@ -158,16 +162,17 @@ def label_match_udf():
 def county_label_mismatches(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Delivered county labels that differ byte for byte from the site's registered county.
 
-    Counting happens first, in the JVM; the Unicode comparison then runs on the
-    distinct (label, name) pairs only.
+    Rows are counted per (site, label) before the join to the registry, so the
+    join sees one row per label variant of a site; the Unicode comparison then
+    runs on the distinct (label, name) pairs only.
     """
     z = broadcast_if_small(zones.select("site_id", "county_name"))
+    per_site = readings.groupBy("site_id", F.col("county").alias("label")).agg(F.count(F.lit(1)).alias("_n"))
     pairs = (
-        readings.select("site_id", F.col("county").alias("label"))
-        .join(z, "site_id")
+        per_site.join(z, "site_id")
         .filter(F.col("label") != F.col("county_name"))
         .groupBy("label", "county_name")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum("_n").alias("n_rows"))
     )
     return pairs.select(
         "label",
