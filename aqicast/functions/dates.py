@@ -82,3 +82,8 @@ def forecast_dates(as_of: Column | str, h: Column | str) -> tuple[Column, Column
     """
     a, step = _col(as_of), _col(h)
     return F.date_add(a, step - 1), F.date_add(a, step)
+
+
+def timestamp_text(ts: Column | str) -> Column:
+    """Timestamp text as shown for a model's training time ('2025-07-04 06:30:00')."""
+    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")

@@ -70,3 +70,16 @@ def log_gaps(log: DataFrame) -> DataFrame:
 def new_days_only(candidates: DataFrame, log: DataFrame) -> DataFrame:
     """Candidate (site_id, target_date) rows the log does not hold yet: the first write wins."""
     return candidates.join(log.select("site_id", "target_date"), ["site_id", "target_date"], "left_anti")
+
+
+def valid_actuals(daily: DataFrame, aqi_col: str = "aqi", drop_zero: bool = False) -> DataFrame:
+    """Days that have a measured AQI; an AQI of 0 is a valid value unless ``drop_zero``."""
+    keep = F.col(aqi_col).isNotNull()
+    if drop_zero:
+        keep = keep & (F.col(aqi_col) != 0)
+    return daily.filter(keep)
+
+
+def sort_by_date(df: DataFrame, keys: list[str], date_col: str = "date") -> DataFrame:
+    """Rows in series order, for output (windows order rows themselves)."""
+    return df.orderBy(*keys, date_col)

@@ -68,6 +68,11 @@ def recent_windows(targets: DataFrame, daily: DataFrame, keys: list[str], n: int
     return windows_from_lookback(lookback_calendar(targets, daily, keys, n), keys)
 
 
+def full_windows(windows: DataFrame, n: int = WINDOW_DAYS) -> DataFrame:
+    """Windows holding exactly ``n`` values; filled windows always do."""
+    return windows.filter(F.size("window") == F.lit(n))
+
+
 def serving_features(windows: DataFrame, keys: list[str], n: int = WINDOW_DAYS, ddof: int = 0) -> DataFrame:
     """The nine model features of each window; serving uses the population std."""
     return windows.select(*keys, "as_of", *window_feature_columns(F.col("window"), "aqi", n, ddof))

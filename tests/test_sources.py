@@ -14,7 +14,7 @@ from aqicast.operators.predictions import compare_predictions, first_writes
 from aqicast.plans import observations as obs_jobs
 from aqicast.plans import payloads as payload_jobs
 from aqicast.plans import predictions as log_jobs
-from aqicast.sources import observations_store, payloads
+from aqicast.sources import observations_store, payloads, prediction_log
 from aqicast.sources.tables import Tables
 
 
@@ -91,3 +91,15 @@ def test_first_write_wins_and_pairs_repeat(spark):
     assert sorted(r["date"].day for r in pairs.collect()) == [1, 2, 2]
     firsts = {r["target_date"].day: (r["log_seq"], r["n_logged"]) for r in first_writes(log).collect()}
     assert firsts == {1: (2, 1), 2: (1, 2), 4: (4, 1)}
+
+
+def test_single_log_file_import_keeps_line_order(spark):
+    folder = tempfile.mkdtemp(prefix="log-file-")
+    path = os.path.join(folder, "log.csv")
+    with open(path, "w") as f:
+        # made-up log lines, out of date order and with one date twice
+        f.write("Date,Predicted_AQI\n2025-06-26,16.45\n2025-06-25,23.4\n2025-06-21,19.0\n2025-06-21,18.4\n")
+    rows = prediction_log.import_log_csv(spark, path, 7).orderBy("log_seq").collect()
+    assert [r["log_seq"] for r in rows] == [1, 2, 3, 4]
+    assert [r["target_date"].day for r in rows] == [26, 25, 21, 21]
+    assert prediction_log.import_log_csv(spark, os.path.join(folder, "missing.csv"), 7).count() == 0
