@@ -62,7 +62,16 @@ def _chosen(limit_col: str | None = None) -> F.Column:
 
 
 def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler of the incremental collection."""
+    """foreachBatch handler of the incremental collection.
+
+    A site-day is emitted in the first micro-batch that holds a response for
+    it. Its prediction uses only responses fetched no later than its first
+    one, so it never changes. Its measured AQI comes from the first response
+    that has values; when that response arrives in a later micro-batch (a
+    re-fetch after a failure), the day is emitted again with the actual filled
+    in and the observation appended then. Readers take the latest version of
+    each site-day.
+    """
     landed_path = os.path.join(state_dir, "landed")
     processed_path = os.path.join(state_dir, "processed")
 
@@ -71,13 +80,22 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
         means = payload_src.payload_means(batch)
         write_batch(means, landed_path, batch_id, [])
         landed = spark.read.parquet(landed_path).filter(F.col("batch_id") <= F.lit(batch_id))
-        seen = earlier_batches(spark, processed_path, batch_id)
-        new_days = means.select("site_id", "request_date").distinct()
-        if seen is not None:
-            new_days = new_days.join(seen.select("site_id", "request_date"), ["site_id", "request_date"], "left_anti")
+        in_batch = means.groupBy("site_id", "request_date").agg(F.max(F.col("n_values") > 0).alias("usable"))
+        seen = earlier_batches(spark, processed_path, batch_id, _output_schema() + ", batch_id long")
+        if seen is None:
+            seen = spark.createDataFrame([], _output_schema() + ", batch_id long")
+        latest = latest_versions(seen)
+        new_days = in_batch.join(latest.select("site_id", "request_date"), ["site_id", "request_date"], "left_anti")
+        revisits = (
+            in_batch.filter("usable")
+            .join(latest.filter(F.col("actual_aqi").isNull()), ["site_id", "request_date"])
+            .select("site_id", "request_date", "predicted_aqi", "prediction_logged")
+        )
         first_fetch = landed.groupBy("site_id", "request_date").agg(F.min("fetched_at").alias("first_fetch"))
-        targets = new_days.join(first_fetch, ["site_id", "request_date"]).checkpoint(eager=True)
-        if targets.isEmpty():
+        targets = new_days.select("site_id", "request_date").join(first_fetch, ["site_id", "request_date"])
+        targets = targets.checkpoint(eager=True)
+        revisits = revisits.checkpoint(eager=True)
+        if targets.isEmpty() and revisits.isEmpty():
             write_batch(spark.createDataFrame([], _output_schema()), processed_path, batch_id, [])
             return
         # history: each of the 7 days before D, from responses fetched no later than D's first one
@@ -93,39 +111,47 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
             )
             .groupBy("site_id", "request_date", "day")
             .agg(_chosen("first_fetch").alias("_c"))
-            .select("site_id", F.col("request_date").alias("as_of_day"), "day", concentration_to_aqi(F.col("_c.mean_pm25")).cast("double").alias("aqi"))
+            .select("site_id", F.col("request_date").alias("as_of"), "day", concentration_to_aqi(F.col("_c.mean_pm25")).cast("double").alias("aqi"))
         )
-        windows = serving.windows_from_lookback(hist.withColumnRenamed("as_of_day", "as_of"), ["site_id"])
+        windows = serving.windows_from_lookback(hist, ["site_id"])
         predicted = windows.select(
             "site_id", F.col("as_of").alias("request_date"), fixed_forest_on_window(F.col("window")).alias("predicted_aqi")
         )
+        keys = targets.select("site_id", "request_date").unionByName(revisits.select("site_id", "request_date"))
         actual = (
-            landed.join(targets.select("site_id", "request_date"), ["site_id", "request_date"], "left_semi")
+            landed.join(keys, ["site_id", "request_date"], "left_semi")
             .groupBy("site_id", "request_date")
             .agg(_chosen().alias("_c"))
             .select("site_id", "request_date", F.col("_c.mean_pm25").alias("actual_pm25"))
             .withColumn("actual_aqi", concentration_to_aqi("actual_pm25"))
         )
-        rows = (
+        log_first = first_writes(log_store.read_log(spark, store.prediction_log)).select(
+            "site_id", F.col("target_date").alias("request_date"), F.col("model_variant").alias("_v"), F.col("logged_at").alias("_at")
+        )
+        fresh = (
             targets.join(predicted, ["site_id", "request_date"], "left")
-            .join(actual, ["site_id", "request_date"], "left")
-            .join(zones.select("site_id", "aqs_code", "county_name", "state_name", "latitude", "longitude"), "site_id", "left")
-            .withColumnRenamed("request_date", "target_date")
+            .join(log_first, ["site_id", "request_date"], "left")
+            .withColumn("_log_new", F.col("_at").isNull())
+            .withColumn(
+                "prediction_logged",
+                F.col("_log_new") | ((F.col("_v") == F.lit(FIXED_FOREST)) & (F.col("_at") == F.col("first_fetch"))),
+            )
+            .select("site_id", "request_date", "first_fetch", "predicted_aqi", "prediction_logged", "_log_new")
         )
-        log_first = first_writes(log_store.read_log(spark, store.prediction_log)).select(
-            "site_id", "target_date", F.col("model_variant").alias("_v"), F.col("logged_at").alias("_at")
+        again = revisits.select(
+            "site_id", "request_date", F.lit(None).cast("timestamp").alias("first_fetch"), "predicted_aqi",
+            "prediction_logged", F.lit(False).alias("_log_new"),
         )
         obs_keys = stored_observation_keys(spark, store).select(
             F.col("site_code").alias("aqs_code"), F.col("date").alias("target_date"), "only_feed"
         )
+        site_cols = zones.select("site_id", "aqs_code", "county_name", "state_name", "latitude", "longitude")
         judged = (
-            rows.join(log_first, ["site_id", "target_date"], "left")
+            fresh.unionByName(again)
+            .join(actual, ["site_id", "request_date"], "left")
+            .join(site_cols, "site_id", "left")
+            .withColumnRenamed("request_date", "target_date")
             .join(obs_keys, ["aqs_code", "target_date"], "left")
-            .withColumn("_log_new", F.col("_at").isNull())
-            .withColumn(
-                "prediction_logged",
-                F.col("_log_new") | ((F.col("_v") == F.lit(FIXED_FOREST)) & (F.col("_at") == F.col("first_fetch"))),
-            )
             .withColumn("_obs_new", F.col("actual_aqi").isNotNull() & F.col("only_feed").isNull() & F.col("aqs_code").isNotNull())
             .withColumn("observation_appended", F.col("actual_aqi").isNotNull() & F.coalesce(F.col("only_feed"), F.lit(True)))
             .checkpoint(eager=True)
@@ -146,6 +172,12 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
     return handle
 
 
+def latest_versions(processed: DataFrame) -> DataFrame:
+    """The latest emitted version of each site-day."""
+    latest = F.max_by(F.struct(*OUTPUT_COLUMNS[2:]), "batch_id")
+    return processed.groupBy("site_id", "request_date").agg(latest.alias("_l")).select("site_id", "request_date", "_l.*")
+
+
 def _output_schema() -> str:
     return (
         "site_id bigint, request_date date, predicted_aqi double, prediction_logged boolean, "
@@ -168,5 +200,6 @@ def start_collect_stream(
 
 
 def read_processed(spark: SparkSession, state_dir: str) -> DataFrame:
-    """One row per collected site-day."""
-    return spark.read.schema(_output_schema() + ", batch_id long").parquet(os.path.join(state_dir, "processed")).select(*OUTPUT_COLUMNS)
+    """One row per collected site-day: its latest version."""
+    processed = spark.read.schema(_output_schema() + ", batch_id long").parquet(os.path.join(state_dir, "processed"))
+    return latest_versions(processed).select(*OUTPUT_COLUMNS)
