@@ -13,6 +13,7 @@ take ``batch_id < N``, so a replayed batch rewrites what it wrote before.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 
@@ -77,10 +78,19 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        means = payload_src.payload_means(batch)
-        write_batch(means, landed_path, batch_id, [])
-        landed = spark.read.parquet(landed_path).filter(F.col("batch_id") <= F.lit(batch_id))
+        means = payload_src.payload_means(batch).persist()
+        write_batch(means, landed_path, batch_id, ["request_date"])
         in_batch = means.groupBy("site_id", "request_date").agg(F.max(F.col("n_values") > 0).alias("usable"))
+        first_day, last_day = means.agg(F.min("request_date"), F.max("request_date")).first()
+        if first_day is None:
+            write_batch(spark.createDataFrame([], _output_schema()), processed_path, batch_id, [])
+            means.unpersist()
+            return
+        # only the batch's days and the week before them are read back (partition pruning)
+        landed = spark.read.parquet(landed_path).filter(
+            (F.col("batch_id") <= F.lit(batch_id))
+            & F.col("request_date").between(F.lit(first_day - dt.timedelta(days=7)), F.lit(last_day))
+        )
         seen = earlier_batches(spark, processed_path, batch_id, _output_schema() + ", batch_id long")
         if seen is None:
             seen = spark.createDataFrame([], _output_schema() + ", batch_id long")
@@ -97,6 +107,7 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
         revisits = revisits.checkpoint(eager=True)
         if targets.isEmpty() and revisits.isEmpty():
             write_batch(spark.createDataFrame([], _output_schema()), processed_path, batch_id, [])
+            means.unpersist()
             return
         # history: each of the 7 days before D, from responses fetched no later than D's first one
         days = targets.select(
@@ -146,7 +157,7 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
             F.col("site_code").alias("aqs_code"), F.col("date").alias("target_date"), "only_feed"
         )
         site_cols = zones.select("site_id", "aqs_code", "county_name", "state_name", "latitude", "longitude")
-        judged = (
+        decided = (
             fresh.unionByName(again)
             .join(actual, ["site_id", "request_date"], "left")
             .join(site_cols, "site_id", "left")
@@ -156,18 +167,19 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
             .withColumn("observation_appended", F.col("actual_aqi").isNotNull() & F.coalesce(F.col("only_feed"), F.lit(True)))
             .checkpoint(eager=True)
         )
-        new_log = judged.filter("_log_new").select(
+        new_log = decided.filter("_log_new").select(
             "site_id", "target_date", "predicted_aqi", F.lit(FIXED_FOREST).alias("model_variant"), F.col("first_fetch").alias("logged_at")
         )
         if not new_log.isEmpty():
             log_store.append_rows(spark, new_log, store.prediction_log)
-        new_obs = feed_observation_rows(judged.filter("_obs_new"))
+        new_obs = feed_observation_rows(decided.filter("_obs_new"))
         if not new_obs.isEmpty():
             obs_store.append_typed(new_obs, store.observations)
-        out = judged.select(
+        out = decided.select(
             "site_id", F.col("target_date").alias("request_date"), "predicted_aqi", "prediction_logged", "actual_aqi", "observation_appended"
         )
         write_batch(out, processed_path, batch_id, [])
+        means.unpersist()
 
     return handle
 

@@ -159,7 +159,7 @@ def localized(rows: DataFrame, zones: DataFrame) -> DataFrame:
     return out.withColumn("threshold", F.col("day_end") + F.expr(LATENESS))
 
 
-def judge_arrivals(rows: DataFrame, zones: DataFrame, previous_max_ts=None) -> DataFrame:
+def mark_arrivals(rows: DataFrame, zones: DataFrame, previous_max_ts=None) -> DataFrame:
     """Distinct readings (first arrival) with ``counted``: whether they arrived in time.
 
     ``previous_max_ts`` is the largest ts of all earlier batches (None for
@@ -171,13 +171,13 @@ def judge_arrivals(rows: DataFrame, zones: DataFrame, previous_max_ts=None) -> D
     loc = localized(first, zones)
     thresholds = loc.select("threshold").distinct()
     arrivals = first_arrival_after(rows.select("ts", "received_at"), thresholds)
-    judged = loc.join(F.broadcast(arrivals), "threshold", "left")
+    decided = loc.join(F.broadcast(arrivals), "threshold", "left")
     in_batch = F.col("first_arrival").isNull() | (F.col("first_arrival") >= F.col("received_at"))
     if previous_max_ts is not None:
         in_time = in_batch & (F.col("threshold") > F.lit(previous_max_ts))
     else:
         in_time = in_batch
-    return judged.withColumn("counted", in_time)
+    return decided.withColumn("counted", in_time)
 
 
 def close_days(counted: DataFrame) -> DataFrame:
@@ -205,8 +205,8 @@ def day_close_batch(state_dir: str, zones: DataFrame) -> Callable[[DataFrame, in
             return
         new_max = batch_max if prev_max is None else max(prev_max, batch_max)
         lateness = F.expr(LATENESS)
-        judged = judge_arrivals(rows, zones, prev_max)
-        fresh = judged.filter("counted")
+        decided = mark_arrivals(rows, zones, prev_max)
+        fresh = decided.filter("counted")
         earlier = earlier_batches(spark, counted_path, batch_id)
         if earlier is not None:
             fresh = fresh.join(earlier.select("reading_id", "day"), ["reading_id", "day"], "left_anti")
@@ -247,8 +247,8 @@ def read_closed_days(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def dropped_readings(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Batch audit of the daily close: valid distinct readings that arrived too late, per site-day."""
-    judged = judge_arrivals(readings.select("reading_id", "site_id", "ts", "pm25", "received_at"), zones)
-    late = judged.filter(~F.col("counted") & valid_pm25("pm25"))
+    decided = mark_arrivals(readings.select("reading_id", "site_id", "ts", "pm25", "received_at"), zones)
+    late = decided.filter(~F.col("counted") & valid_pm25("pm25"))
     delay_hours = (F.unix_micros("received_at") - F.unix_micros("day_end")) / F.lit(3_600_000_000.0)
     return late.groupBy("site_id", "day").agg(
         F.count(F.lit(1)).alias("n_dropped"), F.max(delay_hours).alias("max_delay_hours")
@@ -257,9 +257,9 @@ def dropped_readings(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def closed_days_batch(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Batch equivalent of the daily close over a whole table: what the stream emits."""
-    judged = judge_arrivals(readings.select("reading_id", "site_id", "ts", "pm25", "received_at"), zones)
+    decided = mark_arrivals(readings.select("reading_id", "site_id", "ts", "pm25", "received_at"), zones)
     top = readings.agg(F.max("ts")).first()[0]
     if top is None:
-        return close_days(judged.filter(F.lit(False)))
-    closed = judged.filter("counted").filter(F.col("day_end") + F.expr(LATENESS) <= F.lit(top))
+        return close_days(decided.filter(F.lit(False)))
+    closed = decided.filter("counted").filter(F.col("day_end") + F.expr(LATENESS) <= F.lit(top))
     return close_days(closed)
