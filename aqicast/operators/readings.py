@@ -65,17 +65,27 @@ def _valid_local_readings(readings: DataFrame, zones: DataFrame, wanted: DataFra
         # de-duplicate first: the zone join and local-day conversion then run on
         # distinct readings, after the shuffle, with full parallelism
         return localize(distinct_readings(r), zones)
-    # only some site-days wanted: localize and filter before the shuffle
-    r = localize(r, zones)
-    r = r.join(broadcast_if_small(wanted.select("site_id", "day").distinct()), ["site_id", "day"], "left_semi")
+    # only some site-days wanted: cut the readings down before anything else
+    days = wanted.select("site_id", "day").distinct()
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return localize(r.filter(F.lit(False)), zones)
+    # a local day lies within a day of its UTC date in every zone, so this range
+    # (pushed to the Parquet scan) keeps every reading of the wanted days
+    lo = F.lit(first - dt.timedelta(days=2)).cast("timestamp")
+    hi = F.lit(last + dt.timedelta(days=3)).cast("timestamp")
+    r = r.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
+    r = r.join(broadcast_if_small(days.select("site_id").distinct()), "site_id", "left_semi")
+    r = localize(r, zones).join(broadcast_if_small(days), ["site_id", "day"], "left_semi")
     return distinct_readings(r)
 
 
 def site_daily_mean_pm25(readings: DataFrame, zones: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """(site_id, day, n_readings, mean_pm25) for every site-day with a valid reading.
 
-    ``wanted`` (site_id, day) limits the work to those site-days; the filter is
-    applied to the readings, before any shuffle.
+    ``wanted`` (site_id, day) limits the work to those site-days: readings are
+    cut to the wanted time range at the scan and to the wanted sites and days
+    before any shuffle.
     """
     r = _valid_local_readings(readings, zones, wanted)
     return r.groupBy("site_id", "day").agg(
