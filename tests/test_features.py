@@ -69,3 +69,21 @@ def test_sparse_and_dense_windows_agree(spark):
     sparse = recent_windows(targets, daily, ["site_id"]).select("site_id", F.col("as_of").alias("target_date"), "window")
     dense = dense_windows(daily, daily.select("site_id"), ["site_id"], D0 + dt.timedelta(days=8), D0 + dt.timedelta(days=19))
     assert sparse.count() == 12 and sparse.exceptAll(dense).count() == 0 and dense.exceptAll(sparse).count() == 0
+
+
+def test_serving_with_sample_std_matches_training_without_gaps(spark):
+    from aqicast.operators.serving import serving_features
+
+    values = [float((i * 13) % 17 + 20) for i in range(15)]
+    daily = spark.createDataFrame(
+        [(1, D0 + dt.timedelta(days=i), v) for i, v in enumerate(values)], "site_id long, day date, aqi double"
+    )
+    targets = spark.createDataFrame([(1, D0 + dt.timedelta(days=i)) for i in range(7, 15)], "site_id long, as_of date")
+    served = serving_features(recent_windows(targets, daily, ["site_id"]), ["site_id"], ddof=1)
+    trained = training_table(daily, ["site_id"], "day").drop("aqi").withColumnRenamed("day", "as_of")
+    a = {r["as_of"]: r for r in served.collect()}
+    b = {r["as_of"]: r for r in trained.collect()}
+    assert sorted(a) == sorted(b) and len(a) == 8
+    for day in a:
+        for col in trained.columns[2:]:
+            assert a[day][col] == pytest.approx(b[day][col], abs=1e-9)
