@@ -88,12 +88,13 @@ def dense_windows(
 ) -> DataFrame:
     """(keys, target_date, window) for every key of ``keys_df`` and every target date of a span.
 
-    The series is placed on a full calendar from ``first_target - n`` to
+    ``keys_df`` holds one row per key (a site table, for example). The series
+    is placed on a full calendar from ``first_target - n`` to
     ``last_target - 1``; the window of a target is then its ``n`` previous
     calendar rows, read with ``lag`` in one Window node partitioned by key.
     """
     first, last = as_date(first_target), as_date(last_target)
-    grid = keys_df.select(*keys).distinct().select(
+    grid = keys_df.select(
         *keys, F.explode(date_span(first - dt.timedelta(days=n), last)).alias("day")
     )
     values = daily.select(*keys, "day", F.col("aqi").cast("double").alias("aqi"))

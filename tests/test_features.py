@@ -67,7 +67,7 @@ def test_sparse_and_dense_windows_agree(spark):
     daily = spark.createDataFrame([(1, d, float(i * 3)) for i, d in enumerate(days)], "site_id long, day date, aqi double")
     targets = spark.createDataFrame([(1, D0 + dt.timedelta(days=i)) for i in range(8, 20)], "site_id long, as_of date")
     sparse = recent_windows(targets, daily, ["site_id"]).select("site_id", F.col("as_of").alias("target_date"), "window")
-    dense = dense_windows(daily, daily.select("site_id"), ["site_id"], D0 + dt.timedelta(days=8), D0 + dt.timedelta(days=19))
+    dense = dense_windows(daily, daily.select("site_id").distinct(), ["site_id"], D0 + dt.timedelta(days=8), D0 + dt.timedelta(days=19))
     assert sparse.count() == 12 and sparse.exceptAll(dense).count() == 0 and dense.exceptAll(sparse).count() == 0
 
 
