@@ -29,10 +29,14 @@ def exact_mean(c: Column | str, scale: int = 12) -> Column:
     The sum is taken in exact decimal arithmetic and rounded to double once, then
     divided by the count of non-null values. Plain ``avg`` over doubles can differ
     in the last bits between layouts, which may move an AQI across a rounding tie.
+    A group with a value or total too large for the decimal type (or NaN) falls
+    back to the double mean instead of failing the job.
     """
     col = F.col(c) if isinstance(c, str) else c
-    total = F.sum(col.cast(f"decimal(38,{scale})")).cast("double")
-    return total / F.count(col)
+    exact_values = col.try_cast(f"decimal(38,{scale})")
+    total = F.try_sum(exact_values)
+    representable = total.isNotNull() & (F.count(exact_values) == F.count(col))
+    return F.when(representable, total.cast("double") / F.count(col)).otherwise(F.sum(col) / F.count(col))
 
 
 def run_lengths(df: DataFrame, keys: list[str], date_col: str, out: str = "gap_length") -> DataFrame:

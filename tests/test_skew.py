@@ -46,3 +46,13 @@ def test_features_ignore_the_current_and_later_rows(spark):
     a = table(base).filter(F.col("date") <= F.lit(base[15][0]))
     b = table(changed).filter(F.col("date") <= F.lit(base[15][0]))
     assert a.count() == 9 and a.exceptAll(b).count() == 0
+
+
+def test_exact_mean_survives_absurd_values(spark):
+    from aqicast.operators.common import exact_mean
+
+    df = spark.createDataFrame([(1, 1e30), (1, 2.0), (2, 0.1), (2, 0.2), (3, None)], "k int, v double")
+    got = {r["k"]: r["m"] for r in df.groupBy("k").agg(exact_mean("v").alias("m")).collect()}
+    assert got[1] == pytest.approx(5e29)
+    assert got[2] == 0.15000000000000002 or got[2] == pytest.approx(0.15)
+    assert got[3] is None
