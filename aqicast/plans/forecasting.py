@@ -176,3 +176,28 @@ def county_forecast_fixed(spark: SparkSession, data_dir: str, as_of: str = COUNT
         "predicted_aqi",
         truncate_aqi("predicted_aqi").alias("reported_aqi"),
     )
+
+
+def forecast_skill_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per step h: error of request forecasts and of a persistence forecast, and the skill score.
+
+    The persistence forecast repeats the newest value of the seed window at every
+    step. ``skill = 1 - mae / persistence_mae``: positive when the forecast beats
+    persistence. Targets without a measured AQI are left out.
+    """
+    t = Tables(spark, data_dir)
+    requests = t.forecast_requests.select("site_id", "as_of", "horizon").distinct().filter(F.col("horizon") >= 1)
+    windows = request_windows(t)
+    seeded = requests.join(windows.select("site_id", "as_of", "window"), ["site_id", "as_of"])
+    steps = serving.forecast_steps(seeded.withColumn("_last", F.element_at("window", -1)), ["site_id", "as_of", "horizon", "_last"])
+    steps = steps.withColumn("target_date", F.date_add("as_of", F.col("h") - 1))
+    wanted = steps.select("site_id", F.col("target_date").alias("day"))
+    actual = site_daily_aqi_table(t, wanted=wanted).select("site_id", F.col("day").alias("target_date"), "aqi")
+    pairs = steps.join(actual, ["site_id", "target_date"])
+    mae = F.avg(F.abs(F.col("predicted_aqi") - F.col("aqi")))
+    persistence = F.avg(F.abs(F.col("_last") - F.col("aqi")))
+    return (
+        pairs.groupBy("h")
+        .agg(F.count(F.lit(1)).alias("n_pairs"), mae.alias("mae"), persistence.alias("persistence_mae"))
+        .withColumn("skill", F.when(F.col("persistence_mae") > 0, 1 - F.col("mae") / F.col("persistence_mae")))
+    )

@@ -66,3 +66,24 @@ def daily_payload_aqi(payloads: DataFrame) -> DataFrame:
 def payload_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested site-day's daily mean PM2.5 and AQI from its first usable response."""
     return daily_payload_aqi(Tables(spark, data_dir).pollution_payloads)
+
+
+def payload_vs_readings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested site-day: the service-response AQI next to the reading-based AQI.
+
+    The two collection paths should agree; ``diff = payload_aqi - readings_aqi``.
+    Site-days with a usable response and at least one valid reading are compared.
+    """
+    from aqicast.plans.readings import site_daily_aqi_table
+
+    t = Tables(spark, data_dir)
+    from_payloads = daily_payload_aqi(t.pollution_payloads).filter(F.col("aqi").isNotNull())
+    wanted = from_payloads.select("site_id", F.col("request_date").alias("day"))
+    from_readings = site_daily_aqi_table(t, wanted=wanted)
+    joined = from_payloads.select(
+        "site_id", F.col("request_date").alias("day"), F.col("mean_pm25").alias("payload_pm25"), F.col("aqi").alias("payload_aqi")
+    ).join(
+        from_readings.select("site_id", "day", F.col("mean_pm25").alias("readings_pm25"), F.col("aqi").alias("readings_aqi")),
+        ["site_id", "day"],
+    )
+    return joined.withColumn("diff", F.col("payload_aqi") - F.col("readings_aqi"))
