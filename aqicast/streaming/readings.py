@@ -263,3 +263,50 @@ def closed_days_batch(readings: DataFrame, zones: DataFrame) -> DataFrame:
         return close_days(decided.filter(F.lit(False)))
     closed = decided.filter("counted").filter(F.col("day_end") + F.expr(LATENESS) <= F.lit(top))
     return close_days(closed)
+
+
+# Daily close with Spark's own watermark ---------------------------------------
+
+
+def watermarked_daily_close(readings: DataFrame, zones: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Daily close with a built-in watermark: one final row per (site, local day), append mode.
+
+    Each reading is placed on the wall clock of its site's zone, so a tumbling
+    one-day window is exactly a local calendar day (25 hours long where daylight
+    saving ends). Repeated deliveries are dropped while in the watermark, and a
+    window is emitted once the watermark (largest wall time seen, minus
+    ``lateness``) passes its end. Lateness is judged per micro-batch and on the
+    wall clock of all zones together, so it is coarser than the per-reading rule
+    of :func:`day_close_batch`; in exchange all state is managed by Spark.
+    """
+    z = broadcast_if_small(zones.select("site_id", "tz"))
+    local = (
+        readings.join(z, "site_id")
+        .withColumn("local_ts", F.convert_timezone(F.current_timezone(), F.col("tz"), F.col("ts").cast("timestamp_ntz")).cast("timestamp"))
+        .withWatermark("local_ts", lateness)
+        .dropDuplicatesWithinWatermark(["reading_id"])
+        .filter(valid_pm25("pm25"))
+    )
+    daily = local.groupBy("site_id", F.window("local_ts", "1 day").alias("w")).agg(
+        F.count(F.lit(1)).cast("int").alias("n_readings"), F.avg("pm25").alias("mean_pm25")
+    )
+    return daily.select(
+        "site_id", F.to_date(F.col("w.start")).alias("day"), "n_readings", "mean_pm25",
+        concentration_to_aqi("mean_pm25").alias("aqi"),
+    )
+
+
+def start_watermarked_day_close(
+    spark: SparkSession, source_dir: str, zones: DataFrame, table_dir: str, checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Run :func:`watermarked_daily_close` over landed files into a Parquet table (append mode)."""
+    daily = watermarked_daily_close(readings_stream(spark, source_dir, max_files_per_trigger), zones)
+    return (
+        daily.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", table_dir)
+        .trigger(availableNow=True)
+        .start()
+    )

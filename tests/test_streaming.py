@@ -52,3 +52,28 @@ def test_day_close_stream_equals_batch(spark, tiny_dir):
     assert streamed.exceptAll(batch).count() == 0
     dropped = stream.dropped_readings(readings, zones).collect()
     assert sorted((r["site_id"], r["n_dropped"]) for r in dropped) == [(10, 1), (20, 1)]
+
+
+def test_watermarked_close_matches_exact_close_without_late_rows(spark):
+    import datetime as dt
+
+    root = tempfile.mkdtemp(prefix="wm-")
+    landing, table, ckpt = (os.path.join(root, p) for p in ("landing", "table", "ckpt"))
+    zones = spark.createDataFrame([(1, "America/Denver"), (2, "America/Denver")], "site_id long, tz string")
+    start = dt.datetime(2024, 11, 1, 6, 0)
+    # made-up readings, each received right after its hour, one repeated delivery
+    rows = [(i * 10 + s, s, start + dt.timedelta(hours=i), float(5 + (i % 7) + s), start + dt.timedelta(hours=i, minutes=5))
+            for i in range(24 * 6) for s in (1, 2)]
+    rows.append(rows[30])
+    readings = spark.createDataFrame(rows, "reading_id long, site_id long, ts timestamp, pm25 double, received_at timestamp")
+    for day in range(6):
+        lo, hi = start + dt.timedelta(days=day), start + dt.timedelta(days=day + 1)
+        readings.filter((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi))).withColumn(
+            "county", F.lit("X")).withColumn("pm10", F.lit(None).cast("double")).select(*stream.READING_COLUMNS).coalesce(1).write.mode(
+            "append").parquet(landing)
+    stream.start_watermarked_day_close(spark, landing, zones, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = {(r["site_id"], r["day"]): r for r in spark.read.parquet(table).collect()}
+    exact = {(r["site_id"], r["day"]): r for r in stream.closed_days_batch(readings, zones).collect()}
+    assert got and set(got) <= set(exact)
+    for key, row in got.items():
+        assert row["n_readings"] == exact[key]["n_readings"] and row["aqi"] == exact[key]["aqi"]
