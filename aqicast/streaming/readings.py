@@ -34,6 +34,7 @@ from aqicast.functions.dates import day_end, local_date
 from aqicast.operators.common import broadcast_if_small, exact_mean
 from aqicast.operators.readings import valid_pm25
 from aqicast.session import checkpoint_dir
+from aqicast.sources.tables import read_parquet_if_present
 
 READINGS_SCHEMA = T.StructType(
     [
@@ -52,18 +53,10 @@ READING_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
 LATENESS = "INTERVAL 2 HOURS"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType | str | None = None) -> DataFrame | None:
     """Rows written by batches before ``batch_id``; None when nothing was written yet."""
-    if not _exists(spark, path):
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).filter(F.col("batch_id") < F.lit(batch_id))
+    table = read_parquet_if_present(spark, path, schema)
+    return None if table is None else table.filter(F.col("batch_id") < F.lit(batch_id))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str]) -> None:
