@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from aqicast.functions.aqi import concentration_to_aqi
 from aqicast.functions.dates import date_span, day_end, day_end_epoch, day_start_epoch, local_date
 from aqicast.operators.common import broadcast_if_small, exact_mean, run_lengths
+from aqicast.session import checkpoint_dir
 
 # Readings later than this past the end of their local day count as late.
 LATE_AFTER = "INTERVAL 2 HOURS"
@@ -65,8 +66,11 @@ def _valid_local_readings(readings: DataFrame, zones: DataFrame, wanted: DataFra
         # de-duplicate first: the zone join and local-day conversion then run on
         # distinct readings, after the shuffle, with full parallelism
         return localize(distinct_readings(r), zones)
-    # only some site-days wanted: cut the readings down before anything else
-    days = wanted.select("site_id", "day").distinct()
+    # only some site-days wanted: cut the readings down before anything else. The
+    # wanted set is small but may stand at the end of a long plan (a forecast),
+    # so it is computed once and kept in the checkpoint folder.
+    checkpoint_dir(readings.sparkSession)
+    days = wanted.select("site_id", "day").distinct().checkpoint(eager=True)
     first, last = days.agg(F.min("day"), F.max("day")).first()
     if first is None:
         return localize(r.filter(F.lit(False)), zones)

@@ -16,6 +16,7 @@ from aqicast.operators import features as feat
 from aqicast.operators import serving
 from aqicast.plans.observations import county_series
 from aqicast.plans.readings import SPAN_END, site_daily_aqi_table, zones_of
+from aqicast.session import checkpoint_dir
 from aqicast.sources.tables import Tables
 
 # First target date of a backfill: the first day with a full week of span before it.
@@ -116,10 +117,37 @@ def backtest_fixed_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_forecasts(t: Tables) -> DataFrame:
-    """Fixed-forest forecast steps of every distinct (site, run date, horizon) request."""
-    requests = t.forecast_requests.select("site_id", "as_of", "horizon").distinct().filter(F.col("horizon") >= 1)
-    windows = request_windows(t)
+def requests_of(t: Tables) -> DataFrame:
+    """Distinct (site_id, as_of, horizon) forecast requests with a horizon of at least one day."""
+    return t.forecast_requests.select("site_id", "as_of", "horizon").distinct().filter(F.col("horizon") >= 1)
+
+
+def request_daily_through_horizon(t: Tables) -> DataFrame:
+    """Site daily AQI of every day a request looks back on or forecasts, computed once.
+
+    One readings pass serves both the seed windows and the actuals that score
+    the forecasts; the result (a few rows per request) is checkpointed.
+    """
+    requests = requests_of(t)
+    days = requests.select(
+        "site_id",
+        F.explode(F.sequence(F.date_sub("as_of", 7), F.date_add("as_of", F.col("horizon") - 1))).alias("day"),
+    )
+    checkpoint_dir(t.spark)
+    return site_daily_aqi_table(t, wanted=days).checkpoint(eager=True)
+
+
+def request_forecasts(t: Tables, daily: DataFrame | None = None) -> DataFrame:
+    """Fixed-forest forecast steps of every distinct (site, run date, horizon) request.
+
+    ``daily`` may hold site daily AQI covering the seed windows (else it is computed).
+    """
+    requests = requests_of(t)
+    targets = requests.select("site_id", "as_of").distinct()
+    if daily is None:
+        windows = request_windows(t)
+    else:
+        windows = serving.recent_windows(targets, daily.select("site_id", "day", "aqi"), SITE)
     seeded = requests.join(windows.select("site_id", "as_of", "window"), ["site_id", "as_of"])
     steps = serving.forecast_steps(seeded, ["site_id", "as_of", "horizon"])
     return serving.with_forecast_labels(steps)
@@ -145,9 +173,9 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of request forecasts by lead time, against the measured AQI of the target date."""
     t = Tables(spark, data_dir)
-    fc = request_forecasts(t).select("site_id", "target_date", "h", "predicted_aqi", "reported_aqi")
-    wanted = fc.select("site_id", F.col("target_date").alias("day"))
-    actual = site_daily_aqi_table(t, wanted=wanted).select("site_id", F.col("day").alias("target_date"), "aqi")
+    daily = request_daily_through_horizon(t)
+    fc = request_forecasts(t, daily).select("site_id", "target_date", "h", "predicted_aqi", "reported_aqi")
+    actual = daily.select("site_id", F.col("day").alias("target_date"), "aqi")
     pairs = fc.join(actual, ["site_id", "target_date"])
     err = F.col("predicted_aqi") - F.col("aqi")
     hit = aqi_category_name("reported_aqi") == aqi_category_name("aqi")
@@ -186,13 +214,15 @@ def forecast_skill_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     persistence. Targets without a measured AQI are left out.
     """
     t = Tables(spark, data_dir)
-    requests = t.forecast_requests.select("site_id", "as_of", "horizon").distinct().filter(F.col("horizon") >= 1)
-    windows = request_windows(t)
+    daily = request_daily_through_horizon(t)
+    requests = requests_of(t)
+    targets = requests.select("site_id", "as_of").distinct()
+    windows = serving.recent_windows(targets, daily.select("site_id", "day", "aqi"), SITE)
     seeded = requests.join(windows.select("site_id", "as_of", "window"), ["site_id", "as_of"])
-    steps = serving.forecast_steps(seeded.withColumn("_last", F.element_at("window", -1)), ["site_id", "as_of", "horizon", "_last"])
+    seeded = seeded.withColumn("_last", F.element_at("window", -1))
+    steps = serving.forecast_steps(seeded, ["site_id", "as_of", "horizon", "_last"])
     steps = steps.withColumn("target_date", F.date_add("as_of", F.col("h") - 1))
-    wanted = steps.select("site_id", F.col("target_date").alias("day"))
-    actual = site_daily_aqi_table(t, wanted=wanted).select("site_id", F.col("day").alias("target_date"), "aqi")
+    actual = daily.select("site_id", F.col("day").alias("target_date"), "aqi")
     pairs = steps.join(actual, ["site_id", "target_date"])
     mae = F.avg(F.abs(F.col("predicted_aqi") - F.col("aqi")))
     persistence = F.avg(F.abs(F.col("_last") - F.col("aqi")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,18 @@ def build_session(master: str | None = None, app_name: str = "aqicast", **conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; an error when none is set."""
+    """The shared folder the cluster names for checkpoints.
+
+    On a cluster an unset folder is an error. A local-mode session runs on one
+    machine, whose own disk is then the shared folder: it gets a fresh one.
+    """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)"
+            )
+        path = tempfile.mkdtemp(prefix="aqicast-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
