@@ -88,10 +88,19 @@ def predict_next_day_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("site_id", "day", "aqi", fixed_forest_on_features().alias("prediction"))
 
 
-def hindcast_table(t: Tables, first: str = BACKFILL_START, last: str = SPAN_END, sites: DataFrame | None = None) -> DataFrame:
-    """(site_id, target_date, window, predicted_aqi) for every known site and target day."""
+def hindcast_table(
+    t: Tables,
+    first: str = BACKFILL_START,
+    last: str = SPAN_END,
+    sites: DataFrame | None = None,
+    daily: DataFrame | None = None,
+) -> DataFrame:
+    """(site_id, target_date, window, predicted_aqi) for every known site and target day.
+
+    ``daily`` may pass in site daily AQI already computed by the caller.
+    """
     zones = zones_of(t) if sites is None else sites
-    daily = site_daily_aqi_table(t).select("site_id", "day", "aqi")
+    daily = (site_daily_aqi_table(t) if daily is None else daily).select("site_id", "day", "aqi")
     windows = serving.dense_windows(daily, zones, SITE, first, last)
     return serving.predict_on_windows(windows)
 
@@ -104,8 +113,9 @@ def hindcast_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_fixed_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, error of fixed-forest hindcasts against the measured daily AQI."""
     t = Tables(spark, data_dir)
-    hind = hindcast_table(t).select("site_id", "target_date", "predicted_aqi")
-    actual = site_daily_aqi_table(t).select("site_id", F.col("day").alias("target_date"), "aqi")
+    daily = site_daily_aqi_table(t)
+    hind = hindcast_table(t, daily=daily).select("site_id", "target_date", "predicted_aqi")
+    actual = daily.select("site_id", F.col("day").alias("target_date"), "aqi")
     err = F.col("predicted_aqi") - F.col("aqi")
     pairs = hind.join(actual, ["site_id", "target_date"]).withColumn("_err", err)
     worst = F.min(F.struct(F.negative(F.abs("_err")), F.col("target_date"))).getField("target_date")
