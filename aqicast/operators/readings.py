@@ -56,8 +56,15 @@ def localize(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per ``reading_id``: repeated deliveries are exact copies, so any copy serves."""
-    return readings.dropDuplicates(["reading_id"])
+    """One row per ``reading_id``: repeated deliveries are exact copies, so any copy serves.
+
+    Written as a grouping with ``first`` (what ``dropDuplicates`` plans to) so
+    the result also combines with ``exceptAll``, which fails on a subset
+    ``dropDuplicates`` in Spark 4.1.
+    """
+    others = [c for c in readings.columns if c != "reading_id"]
+    deduped = readings.groupBy("reading_id").agg(*[F.first(c).alias(c) for c in others])
+    return deduped.select(*readings.columns)
 
 
 def _valid_local_readings(readings: DataFrame, zones: DataFrame, wanted: DataFrame | None) -> DataFrame:

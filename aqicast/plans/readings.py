@@ -125,3 +125,15 @@ def daily_aqi_closed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the streaming daily close emits, computed as one batch over the whole table."""
     t = Tables(spark, data_dir)
     return stream_ops.closed_days_batch(t.hourly_readings, zones_of(t))
+
+
+def write_site_daily_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write site daily mean PM2.5 and AQI to a Parquet table partitioned by day; return it as read back.
+
+    Downstream jobs that only need daily values (features, windows, forecasts,
+    comparisons) can read this compact table (one row per site-day, about a
+    twentieth of the readings) instead of aggregating the raw readings again.
+    """
+    daily = site_daily_aqi_table(Tables(spark, data_dir))
+    daily.write.mode("errorifexists").partitionBy("day").parquet(out_dir)
+    return spark.read.parquet(out_dir).select("site_id", "day", "n_readings", "mean_pm25", "aqi")

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aqicast.functions.aqi import concentration_to_aqi
 from aqicast.functions.dates import day_end, local_date
 from aqicast.operators.common import broadcast_if_small, exact_mean
-from aqicast.operators.readings import valid_pm25
+from aqicast.operators.readings import distinct_readings, valid_pm25
 from aqicast.session import checkpoint_dir
 from aqicast.sources.tables import read_parquet_if_present
 
@@ -97,7 +97,7 @@ def ingest_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["reading_id"]).withColumn("reading_day", F.to_date("ts"))
+        rows = distinct_readings(batch).withColumn("reading_day", F.to_date("ts"))
         rows = rows.persist()
         days = [r["reading_day"] for r in rows.select("reading_day").distinct().collect()]
         earlier = earlier_batches(spark, table_dir, batch_id)

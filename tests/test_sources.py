@@ -103,3 +103,12 @@ def test_single_log_file_import_keeps_line_order(spark):
     assert [r["log_seq"] for r in rows] == [1, 2, 3, 4]
     assert [r["target_date"].day for r in rows] == [26, 25, 21, 21]
     assert prediction_log.import_log_csv(spark, os.path.join(folder, "missing.csv"), 7).count() == 0
+
+
+def test_site_daily_table_round_trip(spark, tiny_dir):
+    from aqicast.plans import readings as reading_jobs
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="daily-"), "site_daily")
+    written = reading_jobs.write_site_daily_table(spark, tiny_dir, folder)
+    direct = reading_jobs.site_daily_aqi(spark, tiny_dir)
+    assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
