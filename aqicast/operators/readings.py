@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aqicast.functions.aqi import concentration_to_aqi
 from aqicast.functions.dates import date_span, day_end, day_end_epoch, day_start_epoch, local_date
-from aqicast.operators.common import broadcast_if_small, exact_mean, run_lengths
+from aqicast.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small, exact_mean, run_lengths
 from aqicast.session import checkpoint_dir
 
 # Readings later than this past the end of their local day count as late.
@@ -67,27 +67,44 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return deduped.select(*readings.columns)
 
 
-def _valid_local_readings(readings: DataFrame, zones: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    r = readings.select("reading_id", "site_id", "ts", "pm25").filter(valid_pm25("pm25"))
-    if wanted is None:
-        # de-duplicate first: the zone join and local-day conversion then run on
-        # distinct readings, after the shuffle, with full parallelism
-        return localize(distinct_readings(r), zones)
-    # only some site-days wanted: cut the readings down before anything else. The
-    # wanted set is small but may stand at the end of a long plan (a forecast),
-    # so it is computed once and kept in the checkpoint folder.
+def _wanted_days(readings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct wanted (site_id, day) pairs, computed once and kept in the checkpoint folder.
+
+    The wanted set may stand at the end of a long plan (a forecast, a log), so it
+    is not recomputed by each of its uses.
+    """
     checkpoint_dir(readings.sparkSession)
-    days = wanted.select("site_id", "day").distinct().checkpoint(eager=True)
+    return wanted.select("site_id", "day").distinct().checkpoint(eager=True)
+
+
+def _in_time_range(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """Readings within a day of the wanted days' span; the range reaches the Parquet scan.
+
+    A local day lies within a day of its UTC date in every zone, so no reading of
+    a wanted day is lost.
+    """
     first, last = days.agg(F.min("day"), F.max("day")).first()
     if first is None:
-        return localize(r.filter(F.lit(False)), zones)
-    # a local day lies within a day of its UTC date in every zone, so this range
-    # (pushed to the Parquet scan) keeps every reading of the wanted days
+        return readings.filter(F.lit(False))
     lo = F.lit(first - dt.timedelta(days=2)).cast("timestamp")
     hi = F.lit(last + dt.timedelta(days=3)).cast("timestamp")
-    r = r.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
-    r = r.join(broadcast_if_small(days.select("site_id").distinct()), "site_id", "left_semi")
-    r = localize(r, zones).join(broadcast_if_small(days), ["site_id", "day"], "left_semi")
+    return readings.filter((F.col("ts") >= lo) & (F.col("ts") < hi))
+
+
+def _valid_local_readings(readings: DataFrame, zones: DataFrame, days: DataFrame | None) -> DataFrame:
+    r = readings.select("reading_id", "site_id", "ts", "pm25").filter(valid_pm25("pm25"))
+    if days is None:
+        # de-duplicate first: the zone join and local-day conversion then run on
+        # distinct readings, after the shuffle, with full parallelism
+        return localize(distinct_readings(r), zones)
+    r = _in_time_range(r, days)
+    if days.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
+        # a large wanted set is applied after aggregation (see site_daily_mean_pm25):
+        # filtering raw readings against it would cost a shuffle of the readings
+        return localize(distinct_readings(r), zones)
+    # a small wanted set filters the readings map-side, before any shuffle
+    r = r.join(F.broadcast(days.select("site_id").distinct()), "site_id", "left_semi")
+    r = localize(r, zones).join(F.broadcast(days), ["site_id", "day"], "left_semi")
     return distinct_readings(r)
 
 
@@ -95,14 +112,19 @@ def site_daily_mean_pm25(readings: DataFrame, zones: DataFrame, wanted: DataFram
     """(site_id, day, n_readings, mean_pm25) for every site-day with a valid reading.
 
     ``wanted`` (site_id, day) limits the work to those site-days: readings are
-    cut to the wanted time range at the scan and to the wanted sites and days
-    before any shuffle.
+    cut to the wanted time range at the scan and, when the wanted set is small
+    enough to broadcast, to the wanted sites and days before any shuffle.
     """
-    r = _valid_local_readings(readings, zones, wanted)
-    return r.groupBy("site_id", "day").agg(
+    days = None if wanted is None else _wanted_days(readings, wanted)
+    r = _valid_local_readings(readings, zones, days)
+    daily = r.groupBy("site_id", "day").agg(
         F.count(F.lit(1)).alias("n_readings"),
         exact_mean("pm25").alias("mean_pm25"),
     )
+    if days is not None:
+        # exact restriction to the wanted pairs (already applied map-side when small)
+        daily = daily.join(broadcast_if_small(days), ["site_id", "day"], "left_semi")
+    return daily
 
 
 def with_aqi(daily: DataFrame, source: str = "mean_pm25", out: str = "aqi") -> DataFrame:

@@ -56,3 +56,20 @@ def test_exact_mean_survives_absurd_values(spark):
     assert got[1] == pytest.approx(5e29)
     assert got[2] == 0.15000000000000002 or got[2] == pytest.approx(0.15)
     assert got[3] is None
+
+
+def test_large_wanted_sets_give_the_same_daily_values(spark, tiny_dir, monkeypatch):
+    from aqicast.operators import readings as reading_ops
+    from aqicast.sources.tables import Tables
+
+    t = Tables(spark, tiny_dir)
+    zones = reading_ops.site_zones(t.monitor_sites, t.counties)
+    wanted = spark.createDataFrame(
+        [(10, dt.date(2024, 11, d)) for d in (2, 3, 5)] + [(20, dt.date(2024, 11, 4)), (20, dt.date(2024, 12, 1))],
+        "site_id long, day date",
+    )
+    small = reading_ops.site_daily_aqi(t.hourly_readings, zones, wanted).collect()
+    monkeypatch.setattr(reading_ops, "BROADCAST_MAX_ROWS", 1)
+    large = reading_ops.site_daily_aqi(t.hourly_readings, zones, wanted).collect()
+    assert sorted(small) == sorted(large)
+    assert sorted((r["site_id"], r["day"].day) for r in small) == [(10, 2), (10, 3), (10, 5), (20, 4)]
