@@ -26,7 +26,13 @@ from aqicast.functions.aqi import concentration_to_aqi
 from aqicast.functions.window import fixed_forest_on_window
 from aqicast.operators import serving
 from aqicast.operators.predictions import first_writes
-from aqicast.plans.collection import FIXED_FOREST, CollectionStore, feed_observation_rows, stored_observation_keys
+from aqicast.plans.collection import (
+    FIXED_FOREST,
+    CollectionStore,
+    feed_observation_rows,
+    logged_between,
+    stored_observation_keys,
+)
 from aqicast.sources import observations_store as obs_store
 from aqicast.sources import payloads as payload_src
 from aqicast.sources import prediction_log as log_store
@@ -83,7 +89,7 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
         in_batch = means.groupBy("site_id", "request_date").agg(F.max(F.col("n_values") > 0).alias("usable"))
         first_day, last_day = means.agg(F.min("request_date"), F.max("request_date")).first()
         if first_day is None:
-            write_batch(spark.createDataFrame([], _output_schema()), processed_path, batch_id, [])
+            write_batch(spark.createDataFrame([], _output_schema()), processed_path, batch_id, ["request_date"])
             means.unpersist()
             return
         # only the batch's days and the week before them are read back (partition pruning)
@@ -94,6 +100,7 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
         seen = earlier_batches(spark, processed_path, batch_id, _output_schema() + ", batch_id long")
         if seen is None:
             seen = spark.createDataFrame([], _output_schema() + ", batch_id long")
+        seen = seen.filter(F.col("request_date").between(F.lit(first_day), F.lit(last_day)))
         latest = latest_versions(seen)
         new_days = in_batch.join(latest.select("site_id", "request_date"), ["site_id", "request_date"], "left_anti")
         revisits = (
@@ -106,7 +113,7 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
         targets = targets.checkpoint(eager=True)
         revisits = revisits.checkpoint(eager=True)
         if targets.isEmpty() and revisits.isEmpty():
-            write_batch(spark.createDataFrame([], _output_schema()), processed_path, batch_id, [])
+            write_batch(spark.createDataFrame([], _output_schema()), processed_path, batch_id, ["request_date"])
             means.unpersist()
             return
         # history: each of the 7 days before D, from responses fetched no later than D's first one
@@ -136,7 +143,7 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
             .select("site_id", "request_date", F.col("_c.mean_pm25").alias("actual_pm25"))
             .withColumn("actual_aqi", concentration_to_aqi("actual_pm25"))
         )
-        log_first = first_writes(log_store.read_log(spark, store.prediction_log)).select(
+        log_first = first_writes(logged_between(spark, store, first_day, last_day)).select(
             "site_id", F.col("target_date").alias("request_date"), F.col("model_variant").alias("_v"), F.col("logged_at").alias("_at")
         )
         fresh = (
@@ -153,7 +160,7 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
             "site_id", "request_date", F.lit(None).cast("timestamp").alias("first_fetch"), "predicted_aqi",
             "prediction_logged", F.lit(False).alias("_log_new"),
         )
-        obs_keys = stored_observation_keys(spark, store).select(
+        obs_keys = stored_observation_keys(spark, store, first_day, last_day).select(
             F.col("site_code").alias("aqs_code"), F.col("date").alias("target_date"), "only_feed"
         )
         site_cols = zones.select("site_id", "aqs_code", "county_name", "state_name", "latitude", "longitude")
@@ -178,7 +185,7 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
         out = decided.select(
             "site_id", F.col("target_date").alias("request_date"), "predicted_aqi", "prediction_logged", "actual_aqi", "observation_appended"
         )
-        write_batch(out, processed_path, batch_id, [])
+        write_batch(out, processed_path, batch_id, ["request_date"])
         means.unpersist()
 
     return handle
