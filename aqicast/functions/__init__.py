@@ -1,0 +1 @@
+"""Column expressions: the AQI scale and categories, calendar helpers, serving windows."""

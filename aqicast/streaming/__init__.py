@@ -1,0 +1 @@
+"""Structured Streaming jobs: reading ingest, daily close, incremental collection."""
