@@ -45,3 +45,17 @@ def test_observation_keys_and_ordering(spark):
     assert sorted((r["site_code"], r["date"].day) for r in observation_keys(typed).collect()) == [("A", 2), ("B", 1)]
     ordered = sort_by_date(typed.filter(F.col("site_code").isNotNull()), ["site_code"]).collect()
     assert [(r["site_code"], r["date"].day) for r in ordered] == [("A", 2), ("A", 2), ("B", 1)]
+
+
+def test_dense_numbering_across_partitions(spark):
+    from aqicast.operators.common import number_rows
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 37).alias("site_id"), F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 400).cast("int")).alias("target_date")
+    ).repartition(16)
+    rows = number_rows(df, ["target_date", "site_id"], 100, "seq").collect()
+    seqs = sorted(r["seq"] for r in rows)
+    assert seqs == list(range(101, 5101))
+    ordered = sorted(rows, key=lambda r: r["seq"])
+    keys = [(r["target_date"], r["site_id"]) for r in ordered]
+    assert keys == sorted(keys)
