@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqicast.llm import language_id, packing, quality_rules, substring_dedup
+from aqicast.llm import language_id, near_duplicates, packing, quality_rules, substring_dedup
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -43,3 +43,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = language_id.held_out(F.col("doc_id"))
     model = language_id.fit(documents.where(~held_out))
     return language_id.identify(documents, model, held_out.alias("held_out"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
