@@ -6,31 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _towards_minimum(edges: DataFrame, larger: bool) -> DataFrame:
-    """Join each node's neighbours on one side of it to the smallest node in its neighbourhood."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("smallest"))
-    near = both.join(smallest, "a")
-    if larger:
-        out = near.where("b > a").select(F.col("b").alias("a"), F.col("smallest").alias("b"))
-    else:
-        own = near.select("a", F.col("smallest").alias("b"))
-        out = near.where("b < a").select(F.col("b").alias("a"), F.col("smallest").alias("b")).unionByName(own)
-    return out.where("a != b").distinct()
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Nodes of the edges (a, b) with the smallest node of their component: (node, root).
 
-    Alternates between linking larger and smaller neighbours to the local minimum until every component is a
-    star. Only two sums per step reach the driver, and each step's edges are checkpointed. Nodes without
-    an edge to another node are not returned.
+    Each step gives every node the smallest root among its neighbours, then the root of that root, until
+    nothing changes; Only two sums per step reach the driver,
+    and each step's roots are checkpointed. Nodes without an edge to another node are not returned.
     """
     edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b")
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    roots = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")).withColumnRenamed("a", "node").checkpoint()
     before = None
     while True:
-        edges = _towards_minimum(_towards_minimum(edges, larger=True), larger=False).checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = roots.agg(F.sum(F.col("root").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            return roots
         before = now
+        near = both.join(roots, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "root")
+        lower = near.unionByName(roots).groupBy("node").agg(F.min("root").alias("root"))
+        further = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        roots = lower.join(further, "root").select("node", F.least("root", "next").alias("root")).checkpoint()

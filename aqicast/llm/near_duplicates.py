@@ -24,7 +24,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 MINIMA = 3
-LEAST_SHARED = 0.2
 _WIDE_TEXT = 1 << 17
 _RANDOM = np.random.default_rng(11).integers(1, 1 << 63, BANDS, dtype=np.uint64) | np.uint64(1)
 
@@ -79,54 +78,49 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-class _Stretches:
-    """Compares stretches of two word sequences by their prefix hashes."""
+def _common_run(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest common start of two sequences."""
+    size, low, step = min(len(a), len(b)), 0, 64
+    while low < size:
+        differ = a[low : min(low + step, size)] != b[low : min(low + step, size)]
+        at = int(differ.argmax())
+        if differ[at]:
+            return low + at
+        low += step
+        step *= 4
+    return size
 
-    _BASE = 0xD1342543DE82EF95
 
-    def __init__(self, a: np.ndarray, b: np.ndarray):
-        steps = np.full(max(len(a), len(b)) + 1, np.uint64(self._BASE))
-        steps[0] = 1
-        self.power = np.multiply.accumulate(steps)
-        self.a, self.b = (np.concatenate([[np.uint64(0)], np.cumsum(x * self.power[: len(x)])]) for x in (a, b))
-
-    def common(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Length of the longest common stretch from each ``a[x]`` and ``b[y]`` on."""
-        room = np.minimum(len(self.a) - 1 - x, len(self.b) - 1 - y)
-        length = np.zeros_like(x)
-        shift_a, shift_b = self.power[np.maximum(y - x, 0)], self.power[np.maximum(x - y, 0)]
-        step = 1 << int(max(room.max(initial=0), 1)).bit_length() - 1
-        while step:
-            longer = np.minimum(length + step, room)
-            same = (self.a[x + longer] - self.a[x]) * shift_a == (self.b[y + longer] - self.b[y]) * shift_b
-            length = np.where(same, longer, length)
-            step >>= 1
-        return length
+def _shared_count(a: np.ndarray, b: np.ndarray) -> int:
+    """Size of the intersection of two multisets."""
+    return len(np.intersect1d(_label_occurrences(a), _label_occurrences(b), assume_unique=True))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Share of the words of both sequences that an optimal alignment matches (0 if under ``least``).
 
     The alignment grows by one inserted or deleted word at a time, over a band of diagonals that widens
-    with it, and stops where ``least`` is out of reach. Pairs with under ``LEAST_SHARED`` of their
-    shingles in common, which only chance collisions bring here, are not aligned.
+    with it, and stops where ``least`` is out of reach. An alignment can't match more words than the
+    sequences have in common, so most chance pairs end at a count.
     """
     total = len(a) + len(b)
     if np.array_equal(a, b):
         return 1.0
-    shared = len(np.intersect1d(_shingles(a), _shingles(b)))
-    if shared < LEAST_SHARED * (total / 2 - SHINGLE_WORDS) or not shared:
+    most_edits = int((1 - least) * total + 1e-9)
+    if total - 2 * _shared_count(a, b) > most_edits:
         return 0.0
-    stretches = _Stretches(a, b)
-    reach = np.zeros(1, np.int64)
-    for edits in range(int((1 - least) * total + 1e-9) + 1):
+    reach = np.array([_common_run(a, b)])
+    for edits in range(1, most_edits + 1):
+        # Onto each diagonal: skip a word of b, or a word of a.
+        reach = np.maximum(np.append(reach, -total), np.concatenate([[-total], reach + 1]))
         diagonals = np.arange(-edits, edits + 1, 2)
-        if edits:  # onto each diagonal: skip a word of b, or a word of a
-            reach = np.maximum(np.append(reach, -total), np.concatenate([[-total], reach + 1]))
-        inside = (reach >= 0) & (reach <= len(a)) & (reach - diagonals >= 0) & (reach - diagonals <= len(b))
-        x, y = np.where(inside, reach, 0), np.where(inside, reach - diagonals, 0)
-        reach = np.where(inside, x + stretches.common(x, y), -total)
-        if (inside & (reach == len(a)) & (reach - diagonals == len(b))).any():
+        other = reach - diagonals
+        reach[(reach > len(a)) | (other > len(b)) | (other < 0)] = -total
+        inside = np.flatnonzero((reach >= 0) & (reach < len(a)) & (other < len(b)))
+        for i in inside[a[reach[inside]] == b[other[inside]]].tolist():
+            reach[i] += _common_run(a[reach[i] :], b[other[i] :])
+        end = len(a) - len(b)
+        if abs(end) <= edits and (end + edits) % 2 == 0 and reach[(end + edits) // 2] == len(a):
             return 1 - edits / total
     return 0.0
 
