@@ -10,8 +10,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Nodes of the edges (a, b) with the smallest node of their component: (node, root).
 
     Each step gives every node the smallest root among its neighbours, then the root of that root, until
-    nothing changes; Only two sums per step reach the driver,
-    and each step's roots are checkpointed. Nodes without an edge to another node are not returned.
+    nothing changes. One sum per step reaches the driver, and each step's roots are checkpointed. Nodes without an edge to another node are not returned.
     """
     edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b")
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()

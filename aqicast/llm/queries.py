@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqicast.llm import language_id, near_duplicates, packing, quality_rules, substring_dedup
+from aqicast.llm import decontamination, language_id, near_duplicates, packing, quality_rules, secrets, substring_dedup
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -48,3 +48,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of near duplicates and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found inside a document, up to a fifth of its words edited."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts, digest and positions of the secrets in its text."""
+    return secrets.secret_report(_table(spark, data_dir, "documents"))
