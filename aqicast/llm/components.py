@@ -12,8 +12,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step gives every node the smallest root among its neighbours, then the root of that root, until
     nothing changes. One sum per step reaches the driver, and each step's roots are checkpointed. Nodes without an edge to another node are not returned.
     """
-    edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b")
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    edges = edges.select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b")).where("a != b")
+    # A node's further neighbours are tied to its smallest one: many nodes that share a few neighbours keep one edge each.
+    smallest = edges.groupBy("a").agg(F.min("b").alias("smallest"))
+    edges = (
+        edges.join(smallest, "a")
+        .select(F.when(F.col("b") > F.col("smallest"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("smallest").alias("b"))
+        .unionByName(smallest.withColumnRenamed("smallest", "b"))
+        .distinct()
+    )
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
     roots = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")).withColumnRenamed("a", "node").checkpoint()
     before = None
     while True:

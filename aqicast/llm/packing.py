@@ -7,7 +7,10 @@ are drawn: no sequence holds two documents, and none needs padding.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,33 +24,50 @@ from aqicast.llm.words import blocks, text_bytes
 
 MAX_LENGTH = 2048
 END_ID = 1
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 300_000
+_LETTERS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+# Byte-level vocabularies write each byte as a visible character: itself, or the next free one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
-class WordEncoder:
-    """Token ids of whole texts for a tokenizer that drops white space, encoding each distinct word once.
+class WordEncoder(dict):
+    """Token ids of whole texts, by distinct words, for a byte-level BPE that lower-cases and drops white space.
 
     Such a tokenizer never joins characters across white space, so a text's ids are those of its
-    words in order. Words are cut at ASCII white space, and the tokenizer handles everything else.
-    The cache is emptied when it holds ``_CACHED_WORDS`` words.
+    words in order. Words are cut at ASCII white space. A run of Latin letters is one unit of the merge
+    table and goes to it directly; everything else passes through the whole tokenizer. When more than
+    ``_CACHED_WORDS`` words are known, those outside the current texts are forgotten.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a Spark task has one core
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
+        self._merges = self._tokenizer.model
+        self._marks = {mark: self._whole(mark) for mark in ("", ".", ",")}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if plain := _LETTERS.fullmatch(text):
+            units = plain[1].lower()
+            if not units.isascii():
+                units = units.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = array("I", [token.id for token in self._merges.tokenize(units)]).tobytes() + self._marks[plain[2]]
+        else:
+            ids = self._whole(text)
+        self[word] = ids
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         split = [text.split() for text in texts]
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {}
-        new = list({word for words in split for word in words}.difference(self._known))
-        for word, found in zip(new, self._encode([w.decode() for w in new]), strict=True):
-            self._known[word] = np.array(found.ids, np.uint32).tobytes()
-        ids_of = self._known.__getitem__
-        return [np.frombuffer(b"".join(map(ids_of, words)), np.uint32) for words in split]
-
-    def _encode(self, words: list[str]):
-        return self._tokenizer.encode_batch(words, add_special_tokens=False)
+        if len(self) > _CACHED_WORDS:
+            current = {word: self[word] for words in split for word in words}
+            self.clear()
+            self.update(current)
+        return [np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32) for words in split]
 
 
 @lru_cache(maxsize=2)

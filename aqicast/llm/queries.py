@@ -7,9 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqicast.llm import decontamination, language_id, near_duplicates, packing, quality_rules, secrets, substring_dedup
+from aqicast.llm import (
+    decontamination,
+    language_id,
+    main_text,
+    near_duplicates,
+    packing,
+    quality_rules,
+    secrets,
+    substring_dedup,
+    token_counts,
+)
 
 VOCABULARY = "word_bpe_49k.json"
+RANKS = "byte_bpe_50k.tiktoken"
+# Personal data that is masked before training: e-mail addresses, then phone numbers and long digit groups.
+PERSONAL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|\+?\(?[0-9][0-9() .-]{7,}[0-9]"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +71,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts, digest and positions of the secrets in its text."""
     return secrets.secret_report(_table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its article without menus, adverts, notices, comments and markup."""
+    return main_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def token_counts_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: tokens before and after personal data and secrets are masked, and how much was encoded again."""
+    edited = secrets.masking_edits(_table(spark, data_dir, "documents").select("doc_id", "text"), PERSONAL)
+    return token_counts.count_after_edits(edited, tokenizer_file(name=RANKS))

@@ -170,3 +170,12 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
         kind = documents.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
     return out.select(*documents.columns)
+
+
+def masking_edits(documents: DataFrame, also: str | None = None, column: str = "edits") -> DataFrame:
+    """Add the edits (start, end, text) that mask each secret in ``text``, and each match of the pattern ``also``."""
+    found, spans = with_secret_spans(documents), F.col("secret_spans")
+    if also:
+        spans = F.concat(spans, _spans(F.coalesce("text", F.lit("")), "other", len(FORMATS) + 1, also, 0, 0))
+    edits = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(MASK).alias("text")))
+    return found.withColumn(column, edits).drop("base_spans", "secret_spans")
