@@ -13,6 +13,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ from aqicast.llm.words import blocks, text_bytes
 MAX_LENGTH = 2048
 END_ID = 1
 _CACHED_WORDS = 300_000
-_LETTERS = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+# Words of visible ASCII characters and Latin letters, and the units that the merge table sees of them.
+_PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+_UNITS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
 # Byte-level vocabularies write each byte as a visible character: itself, or the next free one from 256 on.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
@@ -35,8 +38,8 @@ class WordEncoder(dict):
     """Token ids of whole texts, by distinct words, for a byte-level BPE that lower-cases and drops white space.
 
     Such a tokenizer never joins characters across white space, so a text's ids are those of its
-    words in order. Words are cut at ASCII white space. A run of Latin letters is one unit of the merge
-    table and goes to it directly; everything else passes through the whole tokenizer. When more than
+    words in order. Words are cut at ASCII white space. Those of plain characters are split into the units of
+    the merge table, each merged once; all others pass through the whole tokenizer. When more than
     ``_CACHED_WORDS`` words are known, those outside the current texts are forgotten.
     """
 
@@ -44,22 +47,26 @@ class WordEncoder(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a Spark task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._merges = self._tokenizer.model
-        self._marks = {mark: self._whole(mark) for mark in ("", ".", ",")}
+        self[b""] = b""
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if plain := _LETTERS.fullmatch(text):
-            units = plain[1].lower()
-            if not units.isascii():
-                units = units.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-            ids = array("I", [token.id for token in self._merges.tokenize(units)]).tobytes() + self._marks[plain[2]]
+        lower = word.lower()  # ASCII letters; the others follow below
+        if lower.isalpha():
+            ids = self[lower] if lower != word else self._merged(lower.decode())
         else:
-            ids = self._whole(text)
+            text = word.decode()
+            units = _UNITS.findall(text.lower()) if _PLAIN.fullmatch(text) and "<|" not in text else []
+            if len(units) > 1:
+                ids = b"".join([self[unit.encode()] for unit in units])
+            elif units:
+                ids = self._merged(units[0].encode().decode("latin-1").translate(_BYTE_SYMBOLS))
+            else:
+                ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
-    def _whole(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _merged(self, unit: str) -> bytes:
+        return array("I", [token.id for token in self._merges.tokenize(unit)]).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         split = [text.split() for text in texts]
@@ -67,7 +74,8 @@ class WordEncoder(dict):
             current = {word: self[word] for words in split for word in words}
             self.clear()
             self.update(current)
-        return [np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32) for words in split]
+            self[b""] = b""
+        return [np.frombuffer(b"".join(itemgetter(b"", *words)(self)), np.uint32) for words in split]
 
 
 @lru_cache(maxsize=2)
