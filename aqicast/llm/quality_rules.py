@@ -109,13 +109,13 @@ def _features(counts: Column) -> dict[str, Column]:
     """Scale-free statistics that the rules compare with thresholds; all defined for empty texts."""
     words, letters = F.greatest(counts["n_words"], F.lit(1)), F.greatest(counts["n_letters"], F.lit(1))
     return {
-        "mean_word_length": counts["word_chars"] / words,
         "symbols_per_word": counts["n_symbols"] / words,
         "bars_per_word": counts["n_bars"] / words,
         "marks_per_word": counts["n_marks"] / words,
         "duplicate_lines_per_word": counts["n_dup_lines"] / words,
         "repeated_word_share": counts["n_repeat_words"] / words,
         "upper_share": counts["n_upper"] / letters,
+        "mean_word_length": counts["word_chars"] / words,  # last: it differs by language, and ties go to the first
     }
 
 
