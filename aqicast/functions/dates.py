@@ -1,7 +1,7 @@
 """Calendar helpers: local days, day bounds in epoch seconds, forecast date labels.
 
-All of them are Column expressions that hold for any session time zone: an
-instant is first turned into session wall time and then converted explicitly.
+All of them are Column expressions that hold for any session time zone: they count from
+the instant's epoch seconds and never pass through session wall time.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ def as_date(value: dt.date | str) -> dt.date:
 
 def local_date(ts: Column | str, tz: Column | str) -> Column:
     """Calendar date of an instant in an IANA time zone given per row."""
-    wall = F.convert_timezone(F.current_timezone(), _col(tz), _col(ts).cast("timestamp_ntz"))
-    return F.to_date(wall)
+    local_seconds = F.unix_seconds(F.from_utc_timestamp(_col(ts).cast("timestamp"), _col(tz)))
+    return F.date_from_unix_date(F.floor(local_seconds / 86_400).cast("int"))
 
 
 def local_midnight(day: Column | str, tz: Column | str) -> Column:

@@ -51,9 +51,13 @@ def window_mean(window: Column, n: int) -> Column:
 
 def window_std(window: Column, n: int, ddof: int = 0) -> Column:
     """Standard deviation of an ``n``-value window; ``ddof=0`` is the population form."""
-    mean = window_mean(window, n)
-    ss = F.aggregate(window, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.sqrt(ss / F.lit(float(n - ddof)))
+
+    def around(mean: Column) -> Column:
+        squares = F.aggregate(window, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+        return F.sqrt(squares / F.lit(float(n - ddof)))
+
+    # As a lambda's argument the mean is computed once, not for every value.
+    return F.transform(F.array(window_mean(window, n)), around)[0]
 
 
 def window_features(window: Column, n: int = 7, ddof: int = 0) -> dict[str, Column]:

@@ -91,21 +91,26 @@ def bad_date_texts(raw: DataFrame) -> DataFrame:
 
 
 class BadObservationDates(ValueError):
-    """Raised by the strict load when date texts do not parse."""
+    """Raised by the strict load when date texts do not parse; ``dates`` holds every one with its row count."""
+
+    def __init__(self, message: str, dates: DataFrame):
+        super().__init__(message)
+        self.dates = dates
 
 
 def strict_typed_observations(raw: DataFrame) -> DataFrame:
     """Typed rows, or :class:`BadObservationDates` naming the bad texts when any exist.
 
     Rows with a null or blank date are missing values and are dropped, as in the
-    lenient load. Only a bounded sample of bad texts is brought to the driver.
+    lenient load. The message shows the most frequent bad texts; the
+    error's ``dates`` is a DataFrame of all of them.
     """
     bad = bad_date_texts(raw)
     examples = bad.orderBy(F.desc("n_rows"), "obs_date").limit(STRICT_ERROR_EXAMPLES).collect()
     if examples:
         shown = ", ".join(f"{r['obs_date']!r} ({r['n_rows']} rows)" for r in examples)
         total = bad.count()
-        raise BadObservationDates(f"{total} distinct date texts do not parse, including: {shown}")
+        raise BadObservationDates(f"{total} distinct date texts do not parse, including: {shown}", bad)
     return typed_observations(raw)
 
 

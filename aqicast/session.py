@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -36,6 +37,12 @@ def build_session(master: str | None = None, app_name: str = "aqicast", **conf:
     return builder.getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Is this a local-mode session, whose tasks all see the same disk?"""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -44,7 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not runs_on_one_machine(spark):
             raise RuntimeError(
                 "no checkpoint folder: set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)"
             )

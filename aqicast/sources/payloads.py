@@ -25,7 +25,7 @@ BODY_SCHEMA = T.StructType(
             T.ArrayType(
                 T.StructType(
                     [
-                        T.StructField("main", T.StructType([T.StructField("aqi", T.IntegerType())])),
+                        T.StructField("main", T.StructType([T.StructField("aqi", T.DoubleType())])),
                         T.StructField("components", _COMPONENTS),
                         T.StructField("dt", T.LongType()),
                     ]
@@ -51,15 +51,21 @@ def parsed_body(body: Column | str = "body") -> Column:
     return F.from_json(col, BODY_SCHEMA, PARSE_OPTIONS)
 
 
+def _valid_json(body: Column) -> Column:
+    """Is the whole text one JSON value? As the first of two array elements, nothing may follow it."""
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    return F.coalesce(F.try_variant_get(pair, "$[1]", "int") == 0, F.lit(False))
+
+
 def with_parsed(payloads: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body), ``readable`` and ``reason`` to each payload row.
 
-    ``readable``: the body is a valid JSON object. ``reason``: failed (status
+    ``readable``: the body is valid JSON from its first to its last character. ``reason``: failed (status
     other than 200 or no body), unparseable, empty (no or empty ``list``) or usable.
     """
     doc = parsed_body("body")
     df = payloads.withColumn("doc", doc)
-    readable = F.col("body").isNotNull() & F.col("doc._unreadable").isNull()
+    readable = _valid_json(F.col("body"))
     has_entries = F.coalesce(F.size("doc.list") > 0, F.lit(False))
     reason = (
         F.when((F.col("status_code") != 200) | F.col("body").isNull(), F.lit(FAILED))
@@ -114,8 +120,9 @@ def payload_means(payloads: DataFrame) -> DataFrame:
     n = F.size(values)
     exact = "decimal(30,10)"
     total = F.aggregate(
-        values, F.lit(0).cast(exact), lambda acc, v: (acc + v.cast(exact)).cast(exact)
+        values, F.lit(0).cast(exact), lambda acc, v: F.try_add(acc, v.try_cast(exact)).try_cast(exact)
     ).cast("double")
+    total = F.coalesce(total, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v))  # values too large for decimal
     return parsed.select(
         "payload_id",
         "site_id",

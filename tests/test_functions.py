@@ -112,3 +112,12 @@ def test_sample_std_serving_matches_training_variant(spark):
     ).first()[0]
     assert [round(v, 4) for v in got] == [65.0] + [55.0] * 6
     assert not any(math.isnan(v) for v in got)
+
+
+def test_local_days_do_not_depend_on_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(local_date(F.timestamp_seconds(F.lit(1730615400)), F.lit("America/Denver")).alias("day")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.day == dt.date(2024, 11, 3)  # 06:30 UTC is 00:30 in Denver

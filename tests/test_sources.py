@@ -112,3 +112,24 @@ def test_site_daily_table_round_trip(spark, tiny_dir):
     written = reading_jobs.write_site_daily_table(spark, tiny_dir, folder)
     direct = reading_jobs.site_daily_aqi(spark, tiny_dir)
     assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
+
+
+def test_payload_bodies_are_judged_by_validity_and_never_fail_the_job(spark):
+    # Invented response bodies, some deliberately corrupted.
+    bodies = {
+        " ": ("unparseable", None),
+        '{"list":[{"main":{"aqi":2.0},"components":{"pm2_5":5.5},"dt":1}]}': ("usable", 5.5),
+        '{"list":[{"components":{"pm2_5":1e25},"dt":1}]}': ("usable", 1e25),
+        '{"list":[]}': ("empty", None),
+        "[]": ("empty", None),
+        '{"list":[{"dt":1}]} tail': ("unparseable", None),
+        '{"list":[{"dt":1}]}}': ("unparseable", None),
+        '{"li': ("unparseable", None),
+    }
+    day = dt.date(2024, 9, 1)
+    rows = [(i, 1, day, dt.datetime(2024, 9, 1), 200, body) for i, body in enumerate(bodies)]
+    kinds = "payload_id long, site_id long, request_date date, fetched_at timestamp, status_code int, body string"
+    table = spark.createDataFrame(rows, kinds)
+    reasons = {r.payload_id: r.reason for r in payloads.with_parsed(table).collect()}
+    means = {r.payload_id: r.mean_pm25 for r in payloads.payload_means(table).collect()}
+    assert [(reasons[i], means[i]) for i in range(len(bodies))] == list(bodies.values())
