@@ -25,7 +25,7 @@ from aqicast.llm.words import blocks, text_bytes
 
 MAX_LENGTH = 2048
 END_ID = 1
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 150_000
 # Words of visible ASCII characters and Latin letters, and the units that the merge table sees of them.
 _PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 _UNITS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")

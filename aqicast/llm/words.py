@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITESPACE = b" \t\n\v\f\r"
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 _SPAN_BYTES = 1 << 18
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
