@@ -8,7 +8,8 @@ observations table, first write wins, exactly as the daily collector does.
 The prediction for day D uses only responses fetched no later than D's first
 response, so the result does not depend on how arrivals were cut into batches.
 Writes of batch N replace that batch's partitions, and reads of earlier work
-take ``batch_id < N``, so a replayed batch rewrites what it wrote before.
+take ``batch_id < N``, so a replayed batch rewrites what it wrote before. A batch records
+what it is about to add before it adds it, and a replay keeps that record.
 """
 
 from __future__ import annotations
@@ -97,9 +98,10 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
             (F.col("batch_id") <= F.lit(batch_id))
             & F.col("request_date").between(F.lit(first_day - dt.timedelta(days=7)), F.lit(last_day))
         )
-        seen = earlier_batches(spark, processed_path, batch_id, _output_schema() + ", batch_id long")
+        schema = _output_schema() + ", batch_id long"
+        seen = earlier_batches(spark, processed_path, batch_id, schema)
         if seen is None:
-            seen = spark.createDataFrame([], _output_schema() + ", batch_id long")
+            seen = spark.createDataFrame([], schema)
         seen = seen.filter(F.col("request_date").between(F.lit(first_day), F.lit(last_day)))
         latest = latest_versions(seen)
         new_days = in_batch.join(latest.select("site_id", "request_date"), ["site_id", "request_date"], "left_anti")
@@ -144,16 +146,13 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
             .withColumn("actual_aqi", concentration_to_aqi("actual_pm25"))
         )
         log_first = first_writes(logged_between(spark, store, first_day, last_day)).select(
-            "site_id", F.col("target_date").alias("request_date"), F.col("model_variant").alias("_v"), F.col("logged_at").alias("_at")
+            "site_id", F.col("target_date").alias("request_date"), F.lit(True).alias("_logged")
         )
         fresh = (
             targets.join(predicted, ["site_id", "request_date"], "left")
             .join(log_first, ["site_id", "request_date"], "left")
-            .withColumn("_log_new", F.col("_at").isNull())
-            .withColumn(
-                "prediction_logged",
-                F.col("_log_new") | ((F.col("_v") == F.lit(FIXED_FOREST)) & (F.col("_at") == F.col("first_fetch"))),
-            )
+            .withColumn("_log_new", F.col("_logged").isNull())
+            .withColumn("prediction_logged", F.col("_log_new"))
             .select("site_id", "request_date", "first_fetch", "predicted_aqi", "prediction_logged", "_log_new")
         )
         again = revisits.select(
@@ -161,7 +160,16 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
             "prediction_logged", F.lit(False).alias("_log_new"),
         )
         obs_keys = stored_observation_keys(spark, store, first_day, last_day).select(
-            F.col("site_code").alias("aqs_code"), F.col("date").alias("target_date"), "only_feed"
+            F.col("site_code").alias("aqs_code"), F.col("date").alias("target_date"), "stored"
+        )
+        # what an interrupted attempt at this batch had recorded
+        recorded = earlier_batches(spark, processed_path, batch_id + 1, schema)
+        recorded = spark.createDataFrame([], schema) if recorded is None else recorded.filter(F.col("batch_id") == batch_id)
+        begun = recorded.select(
+            "site_id",
+            F.col("request_date").alias("target_date"),
+            F.col("prediction_logged").alias("_begun_log"),
+            F.col("observation_appended").alias("_begun_observation"),
         )
         site_cols = zones.select("site_id", "aqs_code", "county_name", "state_name", "latitude", "longitude")
         decided = (
@@ -170,10 +178,16 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
             .join(site_cols, "site_id", "left")
             .withColumnRenamed("request_date", "target_date")
             .join(obs_keys, ["aqs_code", "target_date"], "left")
-            .withColumn("_obs_new", F.col("actual_aqi").isNotNull() & F.col("only_feed").isNull() & F.col("aqs_code").isNotNull())
-            .withColumn("observation_appended", F.col("actual_aqi").isNotNull() & F.coalesce(F.col("only_feed"), F.lit(True)))
+            .join(begun, ["site_id", "target_date"], "left")
+            .withColumn("_obs_new", F.col("actual_aqi").isNotNull() & F.col("stored").isNull() & F.col("aqs_code").isNotNull())
+            .withColumn("prediction_logged", F.coalesce("_begun_log", "prediction_logged"))
+            .withColumn("observation_appended", F.coalesce("_begun_observation", "_obs_new"))
             .checkpoint(eager=True)
         )
+        out = decided.select(
+            "site_id", F.col("target_date").alias("request_date"), "predicted_aqi", "prediction_logged", "actual_aqi", "observation_appended"
+        )
+        write_batch(out, processed_path, batch_id, ["request_date"])
         new_log = decided.filter("_log_new").select(
             "site_id", "target_date", "predicted_aqi", F.lit(FIXED_FOREST).alias("model_variant"), F.col("first_fetch").alias("logged_at")
         )
@@ -182,10 +196,6 @@ def collect_batch(state_dir: str, store: CollectionStore, zones: DataFrame) -> C
         new_obs = feed_observation_rows(decided.filter("_obs_new"))
         if not new_obs.isEmpty():
             obs_store.append_typed(new_obs, store.observations)
-        out = decided.select(
-            "site_id", F.col("target_date").alias("request_date"), "predicted_aqi", "prediction_logged", "actual_aqi", "observation_appended"
-        )
-        write_batch(out, processed_path, batch_id, ["request_date"])
         means.unpersist()
 
     return handle

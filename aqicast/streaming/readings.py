@@ -98,13 +98,14 @@ def ingest_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = distinct_readings(batch).withColumn("reading_day", F.to_date("ts"))
-        rows = rows.persist()
+        batch_rows = rows = rows.persist()
         days = [r["reading_day"] for r in rows.select("reading_day").distinct().collect()]
         earlier = earlier_batches(spark, table_dir, batch_id)
         if earlier is not None and days:
             stored = earlier.filter(F.col("reading_day").isin(days)).select("reading_id")
             rows = rows.join(stored, "reading_id", "left_anti")
         write_batch(rows.select(*READING_COLUMNS, "reading_day"), table_dir, batch_id, ["reading_day"])
+        batch_rows.unpersist()
 
     return handle
 

@@ -57,6 +57,30 @@ def test_observations_csv_round_trip(spark, tiny_dir):
     assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0
 
 
+def test_csv_keeps_odd_values(spark, tiny_dir):
+    folder = os.path.join(tempfile.mkdtemp(prefix="obs-csv-"), "out")
+    typed = obs.typed_observations(Tables(spark, tiny_dir).observations).limit(1)
+    # made-up texts and numbers that a CSV easily loses
+    texts = ["", None, "two\nlines", 'a "quoted", name', " padded ", "back\\slash", "cr\r\nlf"]
+    numbers = [0.0005, -1.25e-7, 12345678.5, 1e22, None, 3.0, -2.5e9]
+    odd = spark.createDataFrame(list(zip(texts, numbers, strict=True)), "site_name string, pm25 double")
+    rows = typed.drop("site_name", "pm25").crossJoin(odd).select(*typed.columns)
+    observations_store.write_csv(rows, folder)
+    back = observations_store.scan_csv(spark, folder)
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+    plain = {r["pm25"] for r in observations_store.read_csv(spark, folder).collect()}
+    assert plain == {"0.0005", "-0.000000125", "12345678.5", "1" + "0" * 22 + ".0", None, "3.0", "-2500000000.0"}
+
+
+def test_csv_whole_numbers_with_a_fraction_of_zeros(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="obs-csv-"), "landed.csv")
+    with open(path, "w") as f:
+        # made-up rows as a data frame library writes them when a column has gaps
+        f.write("Date,POC,AQS_PARAMETER_CODE\n2024-01-02,1.0,88101.0\n2024-01-03,,1.5\n2024-01-04,x,99999999999\n")
+    rows = observations_store.scan_csv(spark, path).orderBy("date").collect()
+    assert [(r["poc"], r["aqs_parameter_code"]) for r in rows] == [(1, 88101), (None, None), (None, None)]
+
+
 def test_prediction_log_csv_round_trip(spark, tiny_dir):
     folder = os.path.join(tempfile.mkdtemp(prefix="log-csv-"), "out")
     rows = log_jobs.export_prediction_log_csv(spark, tiny_dir, folder).collect()
