@@ -77,3 +77,31 @@ def test_watermarked_close_matches_exact_close_without_late_rows(spark):
     assert got and set(got) <= set(exact)
     for key, row in got.items():
         assert row["n_readings"] == exact[key]["n_readings"] and row["aqi"] == exact[key]["aqi"]
+
+
+def test_a_replayed_collection_batch_keeps_its_record(spark, tiny_dir, monkeypatch):
+    from aqicast.plans.collection import CollectionStore
+    from aqicast.sources import observations_store
+    from aqicast.streaming import collection
+
+    state, store = tempfile.mkdtemp(prefix="collect-"), CollectionStore(tempfile.mkdtemp(prefix="store-"))
+    t = Tables(spark, tiny_dir)
+    t.prediction_log.write.parquet(store.prediction_log)
+    handle = collection.collect_batch(state, store, site_zones(t.monitor_sites, t.counties))
+
+    def stop(*_):
+        raise OSError("stopped on purpose between the two writes")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(observations_store, "append_typed", stop)
+        try:
+            handle(t.pollution_payloads, 0)
+        except OSError:
+            pass
+    handle(t.pollution_payloads, 0)
+    rows = {r["request_date"].day: r for r in collection.read_processed(spark, state).collect()}
+    # the log already held the site's third and fourth day
+    assert {day: r["prediction_logged"] for day, r in rows.items()} == {1: True, 2: True, 3: False, 4: False, 5: True}
+    assert {day for day, r in rows.items() if r["observation_appended"]} == {1, 5}
+    assert spark.read.parquet(store.prediction_log).count() == t.prediction_log.count() + 3
+    assert spark.read.parquet(store.observations).count() == 2
