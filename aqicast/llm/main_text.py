@@ -30,6 +30,7 @@ _CONTAINERS = _OUTSIDE | frozenset("html body main article section div header ul
 _BREAKS = _CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption pre blockquote address figcaption hr summary fieldset legend".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|comments?|respond|replies|disqus"
     r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|topbar|share|sharing|social|related|recommended|newsletter"
@@ -53,6 +54,7 @@ class Block:
     section: int
     in_article: bool
     outside: bool
+    heading: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -101,13 +103,18 @@ def split_blocks(html: str) -> list[Block]:
         elif not closing and _BOILERPLATE_NAMES.search(" ".join(a for a, _ in _NAMED.findall(match["attributes"])).replace('"', " ")):
             blocks.append(Block(stack[-1][3], stack[-1][2], True))
             continue
-        blocks.append(Block(stack[-1][3], stack[-1][2], stack[-1][1]))
+        blocks.append(Block(stack[-1][3], stack[-1][2], stack[-1][1], not closing and name in _HEADINGS))
     add(html[position:])
     for block in blocks:
         block.text = " ".join(unescape("".join(block.parts)).split())
     return [block for block in blocks if block.text]
 
 
+def _other_script(text: str) -> bool:
+    """Is most of the text in a script that no stop word is written in? Length and links then decide alone."""
+    return not text.isascii() and 2 * sum(char > "\u024f" for char in text) > len(text)
+
+
 def classify(block: Block) -> str:
     """First pass: good, bad, or open where a block is too short or too plain to tell."""
     if block.outside:
@@ -117,7 +124,7 @@ def classify(block: Block) -> str:
         return _OPEN if block.in_article else _BAD
     words = block.text.lower().split()
     density = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    if density >= _DENSE and length >= _LONG:
+    if length >= _LONG and (density >= _DENSE or _other_script(block.text)):
         return _GOOD
     if block.in_article:
         return _OPEN
@@ -128,7 +135,7 @@ def main_text(html: str) -> str:
     """Text of the good blocks, one line each.
 
     Second pass: an open block takes the label of the nearest decided block of its section (the one before
-    it if two are as near). In a section without decided blocks, an article's blocks are good and others bad.
+    it if two are as near, for a heading the one after it). In a section without decided blocks, an article's blocks are good and others bad.
     """
     blocks = split_blocks(html)
     labels = [classify(block) for block in blocks]
@@ -137,7 +144,8 @@ def main_text(html: str) -> str:
     kept = []
     for i, (block, label) in enumerate(zip(blocks, labels, strict=True)):
         if label == _OPEN:
-            near = [(abs(i - at), side, labels[at]) for side, at in enumerate((before[i], after[i])) if at is not None]
+            sides = (after[i], before[i]) if block.heading else (before[i], after[i])
+            near = [(abs(i - at), side, labels[at]) for side, at in enumerate(sides) if at is not None]
             label = min(near)[2] if near else (_GOOD if block.in_article else _BAD)
         if label == _GOOD:
             kept.append(block.text)

@@ -78,6 +78,16 @@ def test_edited_benchmark_items_are_found_and_clean_documents_left_alone(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sentence", ["这是一篇关于城市空气质量的长篇报道。", "Сегодня в городе прошёл сильный дождь.", "It is in the air of the city that we live."])
+def test_main_text_without_an_article_element(sentence):
+    body = " ".join([sentence] * 12)
+    html = (
+        f'<div class="menu"><a href="/">Home</a></div><div class="post"><h2>Air</h2><p>{body}</p><p>Short.</p></div>'
+        f'<div class="comments"><p>{body}</p></div><div><a href="/x">Imprint</a></div>'
+    )
+    assert main_text.main_text(html) == f"Air\n{body}\nShort."
+
+
 def test_main_text_of_a_page(spark):
     long_text = "the cat sat on the mat and it was happy to be in the sun for a day " * 3
     # An invented page with unclosed tags, a notice and comments inside the article.
