@@ -46,6 +46,14 @@ def lag_rolling_features(
     )
 
 
+def is_training_row(value_col: str = "aqi", n_lags: int = 7) -> Column:
+    """Do the label and all features of a row of :func:`lag_rolling_features` exist?"""
+    exists = F.col(value_col).isNotNull()
+    for name in feature_names(value_col, n_lags):
+        exists = exists & F.col(name).isNotNull()
+    return exists
+
+
 def training_table(
     series: DataFrame,
     keys: list[str],
@@ -58,11 +66,9 @@ def training_table(
     The first ``n`` rows of a series go, as do a null day and the ``n`` rows after it.
     """
     feats = lag_rolling_features(series, keys, date_col, value_col, n_lags)
-    needed = [value_col, *feature_names(value_col, n_lags)]
-    cond = F.lit(True)
-    for c in needed:
-        cond = cond & F.col(c).isNotNull()
-    return feats.filter(cond).select(*keys, date_col, F.col(value_col).cast("double").alias(value_col), *needed[1:])
+    return feats.filter(is_training_row(value_col, n_lags)).select(
+        *keys, date_col, F.col(value_col).cast("double").alias(value_col), *feature_names(value_col, n_lags)
+    )
 
 
 def rolling_stats_all_rows(series: DataFrame, keys: list[str], date_col: str, value_col: str = "aqi", n: int = 7) -> DataFrame:

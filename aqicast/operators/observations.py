@@ -8,12 +8,15 @@ a trailing space is its own series, as in the single-county trainer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqicast.functions.aqi import aqi_category_name, concentration_to_aqi, truncate_aqi
 from aqicast.operators.common import broadcast_if_small, exact_mean
 
+# Lowest whole AQI that is unhealthy for at least sensitive groups.
+UNHEALTHY_AQI = 101
+
 # The 20 observation columns after the date, in file order.
 OBSERVATION_COLUMNS = [
     "county",
@@ -186,6 +189,29 @@ def category_days(county_daily: DataFrame) -> DataFrame:
     )
 
 
+def unhealthy_episodes(county_daily: DataFrame, least: int = UNHEALTHY_AQI) -> DataFrame:
+    """Longest runs of consecutive dates on which a county's AQI reaches ``least``, with their mean and peak.
+
+    A date without an AQI ends a run; of equal peaks the first date counts. Dates of one run share the
+    difference between the date and its rank, which numbers the runs.
+    """
+    days = county_daily.filter((F.col("aqi") >= least) & ~F.isnan("aqi"))
+    rank = F.row_number().over(Window.partitionBy("county").orderBy("date"))
+    return (
+        days.withColumn("_run", F.date_sub("date", rank))
+        .groupBy("county", "_run")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count(F.lit(1)).alias("n_days"),
+            exact_mean("aqi").alias("mean_aqi"),
+            F.max("aqi").alias("peak_aqi"),
+            F.min(F.struct(F.negative("aqi"), F.col("date"))).getField("date").alias("peak_date"),
+        )
+        .drop("_run")
+    )
+
+
 def observation_keys(typed: DataFrame) -> DataFrame:
     """Distinct (site_code, date) already stored; the guard against appending twice."""
     return typed.select("site_code", "date").filter(F.col("site_code").isNotNull()).distinct()

@@ -85,6 +85,7 @@ def dense_windows(
     first_target: dt.date | str,
     last_target: dt.date | str,
     n: int = WINDOW_DAYS,
+    actual: str | None = None,
 ) -> DataFrame:
     """(keys, target_date, window) for every key of ``keys_df`` and every target date of a span.
 
@@ -92,6 +93,7 @@ def dense_windows(
     is placed on a full calendar from ``first_target - n`` to
     ``last_target - 1``; the window of a target is then its ``n`` previous
     calendar rows, read with ``lag`` in one Window node partitioned by key.
+    ``actual`` names a column for the target day's own value (null without one).
     """
     first, last = as_date(first_target), as_date(last_target)
     grid = keys_df.select(
@@ -101,9 +103,10 @@ def dense_windows(
     on_grid = grid.join(values, [*keys, "day"], "left")
     w = Window.partitionBy(*keys).orderBy("day")
     raw = F.array(*[F.lag("aqi", i).over(w) for i in range(n, 0, -1)])
-    windows = on_grid.select(*keys, F.col("day").alias("target_date"), raw.alias("_raw"))
+    own = [F.col("aqi").alias(actual)] if actual else []
+    windows = on_grid.select(*keys, F.col("day").alias("target_date"), raw.alias("_raw"), *own)
     return windows.filter(F.col("target_date") >= F.lit(first)).select(
-        *keys, "target_date", fill_window(F.col("_raw")).alias("window")
+        *keys, "target_date", fill_window(F.col("_raw")).alias("window"), *([actual] if actual else [])
     )
 
 

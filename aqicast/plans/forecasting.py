@@ -88,6 +88,12 @@ def predict_next_day_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("site_id", "day", "aqi", fixed_forest_on_features().alias("prediction"))
 
 
+def measured_windows(t: Tables, first: str = BACKFILL_START, last: str = SPAN_END) -> DataFrame:
+    """(site_id, target_date, window, aqi) for every site-day of the span with a measured AQI."""
+    daily = site_daily_aqi_table(t).select("site_id", "day", "aqi")
+    return serving.dense_windows(daily, zones_of(t), SITE, first, last, actual="aqi").filter(F.col("aqi").isNotNull())
+
+
 def hindcast_table(
     t: Tables,
     first: str = BACKFILL_START,
@@ -112,12 +118,8 @@ def hindcast_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_fixed_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, error of fixed-forest hindcasts against the measured daily AQI."""
-    t = Tables(spark, data_dir)
-    daily = site_daily_aqi_table(t)
-    hind = hindcast_table(t, daily=daily).select("site_id", "target_date", "predicted_aqi")
-    actual = daily.select("site_id", F.col("day").alias("target_date"), "aqi")
-    err = F.col("predicted_aqi") - F.col("aqi")
-    pairs = hind.join(actual, ["site_id", "target_date"]).withColumn("_err", err)
+    hindcasts = serving.predict_on_windows(measured_windows(Tables(spark, data_dir)))
+    pairs = hindcasts.withColumn("_err", F.col("predicted_aqi") - F.col("aqi"))
     worst = F.min(F.struct(F.negative(F.abs("_err")), F.col("target_date"))).getField("target_date")
     return pairs.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("n_days"),

@@ -124,13 +124,16 @@ def county_training_table(t: Tables, period: tuple[str, str] | None = None) -> D
     return feat.training_table(series, ["county"], "date", "aqi")
 
 
+def smoke_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county's pollution episodes: runs of unhealthy days with their length, mean and peak."""
+    return ops.unhealthy_episodes(county_series(Tables(spark, data_dir)))
+
+
 def training_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county series: days after aggregation and rows left for training."""
-    t = Tables(spark, data_dir)
-    days = feat.rows_per_series(county_series(t), ["county"], "n_days")
-    training = feat.rows_per_series(county_training_table(t), ["county"], "n_training")
-    return days.join(training, "county", "left").select(
-        "county", "n_days", F.coalesce("n_training", F.lit(0)).cast("long").alias("n_training")
+    lagged = feat.lag_rolling_features(county_series(Tables(spark, data_dir)), ["county"], "date")
+    return lagged.groupBy("county").agg(
+        F.count(F.lit(1)).alias("n_days"), F.count_if(feat.is_training_row()).alias("n_training")
     )
 
 

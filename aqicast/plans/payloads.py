@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqicast.functions.aqi import concentration_to_aqi
+from aqicast.operators.readings import day_request_bounds
+from aqicast.plans.readings import SPAN_END, SPAN_START, site_daily_aqi_table, zones_of
 from aqicast.sources import payloads as src
 from aqicast.sources.tables import Tables
 
@@ -68,14 +70,35 @@ def payload_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_payload_aqi(Tables(spark, data_dir).pollution_payloads)
 
 
+def responses_to_refetch(spark: SparkSession, data_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """History requests still to be made: site-days of the span for which no stored response gives a daily mean.
+
+    Covers the known sites with at least one stored response. Each row has the request's epoch-second
+    bounds, how often it was tried, and the status of the last try (both empty-handed and failed tries count).
+    """
+    t = Tables(spark, data_dir)
+    stored = t.pollution_payloads
+    in_span = stored.filter(F.col("request_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    sites = zones_of(t).join(stored.select("site_id").distinct(), "site_id", "left_semi")
+    answered = daily_payload_aqi(in_span).filter(F.col("payload_id").isNotNull()).select("site_id", F.col("request_date").alias("day"))
+    tries = in_span.groupBy("site_id", F.col("request_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_tries"),
+        F.max(F.struct("fetched_at", "payload_id", "status_code")).getField("status_code").alias("last_status"),
+    )
+    return (
+        day_request_bounds(sites, start, end)
+        .join(answered, ["site_id", "day"], "left_anti")
+        .join(tries, ["site_id", "day"], "left")
+        .select("site_id", "day", "start_epoch", "end_epoch", F.coalesce("n_tries", F.lit(0)).alias("n_tries"), "last_status")
+    )
+
+
 def payload_vs_readings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested site-day: the service-response AQI next to the reading-based AQI.
 
     The two collection paths should agree; ``diff = payload_aqi - readings_aqi``.
     Site-days with a usable response and at least one valid reading are compared.
     """
-    from aqicast.plans.readings import site_daily_aqi_table
-
     t = Tables(spark, data_dir)
     from_payloads = daily_payload_aqi(t.pollution_payloads).filter(F.col("aqi").isNotNull())
     wanted = from_payloads.select("site_id", F.col("request_date").alias("day"))
