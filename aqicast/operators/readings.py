@@ -177,7 +177,7 @@ def reading_quality(readings: DataFrame, zones: DataFrame) -> DataFrame:
         F.count_if(pm < 0).alias("n_negative"),
         F.count_if((pm > SCALE_TOP) & ~F.isnan(pm)).alias("n_over_scale"),
         F.count_if(late).alias("n_late"),
-        F.size(F.collect_set(F.when(valid_pm25(pm), F.col("ts")))).cast("long").alias("n_hours"),
+        F.count_distinct(F.when(valid_pm25(pm), F.col("ts"))).alias("n_hours"),
     )
 
 

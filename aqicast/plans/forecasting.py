@@ -14,7 +14,8 @@ from aqicast.functions.aqi import aqi_category_name, truncate_aqi
 from aqicast.functions.window import fixed_forest_on_features
 from aqicast.operators import features as feat
 from aqicast.operators import serving
-from aqicast.plans.observations import county_series
+from aqicast.operators.observations import county_daily_mean_aqi
+from aqicast.plans.observations import typed_observations_of
 from aqicast.plans.readings import SPAN_END, site_daily_aqi_table, zones_of
 from aqicast.session import checkpoint_dir
 from aqicast.sources.tables import Tables
@@ -199,13 +200,19 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def county_windows(t: Tables, as_of: str) -> DataFrame:
+    """Filled serving window of every county series for one run date, from the daily means of the week before it."""
+    typed = typed_observations_of(t)
+    run_date = F.lit(as_of).cast("date")
+    week = typed.filter(F.col("date").between(F.date_sub(run_date, serving.WINDOW_DAYS), F.date_sub(run_date, 1)))
+    daily = county_daily_mean_aqi(week).filter(F.col("aqi").isNotNull()).select("county", F.col("date").alias("day"), "aqi")
+    targets = typed.select("county").distinct().withColumn("as_of", run_date)
+    return serving.recent_windows(targets, daily, ["county"])
+
+
 def county_forecast_fixed(spark: SparkSession, data_dir: str, as_of: str = COUNTY_FORECAST_AS_OF, horizon: int = 7) -> DataFrame:
     """Seven-day fixed-forest forecast for every county series from its own daily mean AQI."""
-    series = county_series(Tables(spark, data_dir))
-    daily = series.filter(F.col("aqi").isNotNull()).select("county", F.col("date").alias("day"), "aqi")
-    targets = series.select("county").distinct().withColumn("as_of", F.lit(as_of).cast("date"))
-    windows = serving.recent_windows(targets, daily, ["county"])
-    seeded = windows.withColumn("horizon", F.lit(horizon))
+    seeded = county_windows(Tables(spark, data_dir), as_of).withColumn("horizon", F.lit(horizon))
     steps = serving.forecast_steps(seeded, ["county", "as_of"])
     labelled = serving.with_forecast_labels(steps)
     return labelled.select(

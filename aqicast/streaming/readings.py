@@ -159,9 +159,10 @@ def mark_arrivals(rows: DataFrame, zones: DataFrame, previous_max_ts=None) -> Da
     ``previous_max_ts`` is the largest ts of all earlier batches (None for
     none); a reading whose day end plus lateness is not after it is too late.
     """
+    # Repeated deliveries are exact copies, so any copy serves; plain values of fixed width aggregate by hashing.
     first = rows.groupBy("reading_id").agg(
-        F.min_by(F.struct("site_id", "ts", "pm25", "received_at"), "received_at").alias("_r")
-    ).select("reading_id", "_r.*")
+        *[F.first(c).alias(c) for c in ("site_id", "ts", "pm25")], F.min("received_at").alias("received_at")
+    )
     loc = localized(first, zones)
     thresholds = loc.select("threshold").distinct()
     arrivals = first_arrival_after(rows.select("ts", "received_at"), thresholds)
@@ -202,17 +203,16 @@ def day_close_batch(state_dir: str, zones: DataFrame) -> Callable[[DataFrame, in
         decided = mark_arrivals(rows, zones, prev_max)
         fresh = decided.filter("counted")
         earlier = earlier_batches(spark, counted_path, batch_id)
+        # Only days that can still count or close: their end lies after the previous max ts minus the lateness.
+        open_days = F.lit(True) if prev_max is None else F.col("day") >= F.lit((prev_max - dt.timedelta(days=3)).date())
         if earlier is not None:
-            fresh = fresh.join(earlier.select("reading_id", "day"), ["reading_id", "day"], "left_anti")
+            fresh = fresh.join(earlier.filter(open_days).select("reading_id", "day"), ["reading_id", "day"], "left_anti")
         keep = fresh.select("reading_id", "site_id", "day", "day_end", "ts", "pm25")
         write_batch(keep, counted_path, batch_id, ["day"])
         closing = F.col("day_end") + lateness <= F.lit(new_max)
         if prev_max is not None:
             closing = closing & (F.col("day_end") + lateness > F.lit(prev_max))
-        all_counted = spark.read.parquet(counted_path).filter(F.col("batch_id") <= F.lit(batch_id))
-        if prev_max is not None:
-            # only days that can close now: their end lies after the previous max ts minus L
-            all_counted = all_counted.filter(F.col("day") >= F.lit((prev_max - dt.timedelta(days=3)).date()))
+        all_counted = spark.read.parquet(counted_path).filter((F.col("batch_id") <= F.lit(batch_id)) & open_days)
         write_batch(close_days(all_counted.filter(closing)), closed_path, batch_id, [])
         write_batch(spark.createDataFrame([(new_max,)], "max_ts timestamp"), progress_path, batch_id, [])
         rows.unpersist()
