@@ -2,9 +2,9 @@
 
 Each hash function picks a text's ``MINIMA`` smallest 5-word shingles and keeps them in text order, so
 two texts collide only if they share those shingles in the same order. Every band of collisions is
-searched as a star: each text is compared with the first and the last text of its bucket, never with
-all of it, and texts that match neither are searched again among themselves. Verified links
-are then joined into groups.
+first searched as a star: each text is compared with the first and the last text of its bucket. That joins
+most copies into groups. Texts of one bucket that are still in different groups are then all compared with
+each other, in blocks of bounded size. Verified links are joined into groups.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqicast.llm.components import connected_components
@@ -24,6 +24,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 MINIMA = 3
+# Texts of a bucket that are compared at once, and the bytes of their hashed words (about, as they are dealt by hash).
+BLOCK_TEXTS = 100
+BLOCK_BYTES = 4 << 20
 _WIDE_TEXT = 1 << 17
 _RANDOM = np.random.default_rng(11).integers(1, 1 << 63, BANDS, dtype=np.uint64) | np.uint64(1)
 
@@ -173,6 +176,92 @@ def _links(members: DataFrame, words: DataFrame, least: float) -> DataFrame:
     )
 
 
+def _compare_groups(
+    ids: list[int], roots: np.ndarray, keys: np.ndarray, words: list[np.ndarray], blocks_of: np.ndarray, band: int, least: float
+) -> list[tuple[int, int, float]]:
+    """Links (a, b, similarity) that join different groups among the texts of one or two blocks of a bucket.
+
+    Two blocks are compared with each other, one block with itself. Pairs that share several bands are left to
+    the first, and pairs that found links have joined are skipped. An alignment can't match more words than both
+    texts have in common; these are counted for a text and all others at once.
+    """
+    roots, links = roots.copy(), []
+    sizes = np.array([len(w) for w in words])
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    vocabulary, places = np.unique(np.concatenate([_label_occurrences(w) for w in words]), return_inverse=True)
+    one_block = blocks_of.min() == blocks_of.max()
+    for x in range(len(ids)) if one_block else np.flatnonzero(blocks_of == blocks_of.min()).tolist():
+        own = np.zeros(len(vocabulary), np.uint8)
+        own[places[first[x] : first[x + 1]]] = 1
+        total = sizes + sizes[x]
+        edits = total - 2 * np.add.reduceat(own[places], first[:-1], dtype=np.int64)
+        near = (edits <= (1 - least) * total + 1e-9) & (roots != roots[x]) & ((keys == keys[x]).argmax(axis=1) == band)
+        near &= np.arange(len(ids)) > x if one_block else blocks_of != blocks_of[x]
+        others = np.flatnonzero(near)
+        for y in others[np.argsort(edits[others], kind="stable")].tolist():
+            if roots[x] != roots[y] and (score := aligned_similarity(words[x], words[y], least)):
+                links.append((max(ids[x], ids[y]), min(ids[x], ids[y]), score))
+                roots[roots == roots[y]] = roots[x]
+    return links
+
+
+def _compare_blocks(least: float):
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        links = _compare_groups(
+            table["doc_id"].to_pylist(),
+            table["root"].to_numpy(),
+            np.array(table["keys"].to_pylist(), np.int64),
+            [np.frombuffer(words.as_py(), np.uint32).astype(np.uint64) for words in table["words"]],
+            table["block"].to_numpy(),
+            key[0].as_py(),
+            least,
+        )
+        columns = zip(*links, strict=True) if links else ((), (), ())
+        kinds = {"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()}
+        return pa.table({name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), columns, strict=True)})
+
+    return run
+
+
+def _links_between_groups(texts: DataFrame, least: float) -> DataFrame:
+    """Links between texts that share a bucket but not a group: (doc_id, root, keys, words) to (a, b, similarity).
+
+    A bucket's largest group and its other texts are dealt into blocks. Every block of the others meets all blocks;
+    those of the largest group don't meet each other.
+    """
+    members = texts.select("doc_id", "root", F.octet_length("words").alias("size"), F.posexplode("keys").alias("band", "key"))
+    groups = members.groupBy("band", "key", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    buckets = (
+        groups.groupBy("band", "key")
+        .agg(F.max(F.struct("n", "root", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+        .where(F.col("n") > F.col("main.n"))
+    )
+
+    def count(n: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES)).cast("int")
+
+    buckets = buckets.select(
+        "band",
+        "key",
+        F.col("main.root").alias("main"),
+        count(F.col("main.n"), F.col("main.size")).alias("main_blocks"),
+        count(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("other_blocks"),
+    )
+    in_main, others, all_blocks = F.col("root") == F.col("main"), F.col("other_blocks"), F.col("other_blocks") + F.col("main_blocks")
+    spread = F.xxhash64("doc_id")
+    dealt = (
+        members.join(buckets, ["band", "key"])
+        .withColumn("block", F.when(in_main, others + F.pmod(spread, "main_blocks")).otherwise(F.pmod(spread, others)).cast("int"))
+        .select("doc_id", "band", "key", "block", F.explode(F.sequence(F.lit(0), F.when(in_main, others).otherwise(all_blocks) - 1)).alias("met"))
+        .select("doc_id", "band", "key", "block", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
+    )
+    return (
+        dealt.join(texts, "doc_id")
+        .groupBy("band", "key", "low", "high")
+        .applyInArrow(_compare_blocks(least), "a long, b long, similarity double")
+    )
+
+
 def near_duplicate_links(documents: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Classes of equal texts (doc_id, class_id) and verified links (a, b, similarity) between class ids.
 
@@ -195,17 +284,9 @@ def near_duplicate_links(documents: DataFrame, least: float = SIMILARITY) -> tup
     searched = members.join(_bucket_ends(members), "bucket").select("doc_id").distinct()
     words = texts.join(searched, "doc_id").mapInArrow(_hashed_words, "doc_id long, words binary").checkpoint()
     links = _links(members, words, least).checkpoint()
-    # Texts that match neither end of their buckets are searched again among themselves, in the finer buckets
-    # of two bands: similar texts share several bands, and unrelated ones rarely two.
-    linked = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    again = (
-        distinct.join(words.select("doc_id").join(linked, "doc_id", "left_anti"), "doc_id")
-        .select("doc_id", "keys", F.posexplode("keys").alias("band", "key"))
-        .select("doc_id", "band", "key", F.posexplode("keys").alias("other_band", "other_key"))
-        .where("other_band > band and other_band <= band + 4")
-        .select("doc_id", F.struct("band", "key", "other_band", "other_key").alias("bucket"))
-    )
-    return classes, links.unionByName(_links(again, words, least))
+    roots = connected_components(links.select("a", "b")).withColumnRenamed("node", "doc_id")
+    grouped = words.join(distinct, "doc_id").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    return classes, links.unionByName(_links_between_groups(grouped, least)).checkpoint()
 
 
 def near_duplicate_groups(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:

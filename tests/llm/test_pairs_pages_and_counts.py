@@ -58,6 +58,16 @@ def test_copies_and_near_copies_share_a_group(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_a_text_joins_a_group_through_a_member_inside_its_buckets(spark):
+    rng = random.Random(13)
+    base = sentence_words(rng, 240)
+    # The excerpt of 192 words resembles the long texts and the excerpt of 154 words, which resemble each other too little.
+    longer = [" ".join(base[:192] + sentence_words(rng, 48)) for _ in range(240)]
+    texts = longer[:120] + [" ".join(base[:192]), " ".join(base[:154])] + longer[120:]
+    got = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    assert {r.group_id for r in got} == {0}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 150), (150, 180), (180, 200)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
