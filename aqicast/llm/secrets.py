@@ -20,11 +20,15 @@ FORMATS = (
 )
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
 # Character classes of a whole candidate, with the entropy in bits that a window of 20 must reach. Random
-# strings stay above these limits in almost every window; words, numbers and paths stay below.
+# strings stay above these limits in almost every window; words, numbers and paths stay below. Long identifiers
+# reach the entropy of keys without mixed digits and cases, but they seldom switch between kinds of characters as often.
 CLASSES = (
     (r"^[0-9]+$", None),
     (r"^([0-9a-f]+|[0-9A-F]+)$", 3.0),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/=_-]+$", 3.6),
+    (r"^(?=(?:.*?[0-9][a-z]){2})[a-z0-9+/=_-]+$", 3.4),
+    (r"^(?=(?:.*?(?:[A-Z][0-9]|[0-9][A-Z])){2})[A-Z0-9+/=_-]+$", 3.4),
+    (r"^(?=(?:.*?(?:[A-Z]{2}[a-z]|[A-Z][a-z][A-Z])){2})[A-Za-z+/=_-]+$", 3.4),
 )
 # Placeholders and public identifiers that look random but open nothing.
 ALLOWED = (

@@ -131,6 +131,14 @@ def test_secret_spans_and_masks(spark):
     assert by_id[0] is None and by_id[2] == "é [SECRET]' end" and by_id[5] == "key [SECRET] here" and by_id[6] == texts[6]
 
 
+def test_random_keys_of_two_kinds_of_characters_are_found(spark):
+    # All keys here are made up for the test.
+    keys = ["k3v9x0q2mz7t1w8rb5hy4c6n", "Q4ZT7KXM2VWB5RHN3YCJ6PLD", "qXwLpZkTvBnRsYdHgMcJfWuE"]
+    words = ["take_2d_axis0_from_columns", "MAX_BUFFER_SIZE_OF_PART_1024", "getUserAccountByIdentifierName", "how-to-install-python-3-on-linux"]
+    got = {r.doc_id: r.spans for r in secrets.secret_report(documents(spark, [f"see {x} here" for x in keys + words])).collect()}
+    assert [got[i] for i in range(7)] == ["entropy:4:28"] * 3 + [""] * 4
+
+
 @pytest.mark.parametrize(
     "operator",
     [
