@@ -8,6 +8,7 @@ the same section, so a two-word paragraph stays with its article and a two-word
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -34,9 +35,11 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|comments?|respond|replies|disqus"
     r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|topbar|share|sharing|social|related|recommended|newsletter"
-    r"|subscribe|signup|login|widget|pagination|pager|skip)(?:$|[\s_-])",
+    r"|subscribe|signup|login|widget|pagination|pager|skip)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Names of what readers or advertisers wrote, which can be longer than the main text.
+_BY_OTHERS = re.compile(r"ads?|advert\w*|sponsor\w*|promo\w*|comments?|respond|replies|disqus", re.IGNORECASE)
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<skip>" + "|".join(_SKIPPED) + r")\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
@@ -49,12 +52,16 @@ _LONG, _DENSE, _LINKED = 140, 0.25, 0.4
 
 @dataclass
 class Block:
-    """A run of text without a block-level break. ``section`` numbers the article or part that holds it."""
+    """A run of text without a block-level break.
+
+    ``section`` numbers the article or part that holds it, ``named`` the innermost container with a boilerplate name.
+    """
 
     section: int
     in_article: bool
     outside: bool
     heading: bool = False
+    named: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -62,8 +69,11 @@ class Block:
 
 def split_blocks(html: str) -> list[Block]:
     """Blocks with text, in page order. Tags may be unclosed; an end tag closes what it left open."""
-    # Each open container: name, is it outside the main text, is it in an article, its section.
-    stack: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    # Each open container: name, is it outside the main text, is it in an article, its section, its named container.
+    stack: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]
+    # Each container with a boilerplate name: the one around it, and the words of its name. Then the one around each section.
+    containers: list[tuple[int, frozenset[str]]] = [(0, frozenset())]
+    around = [0]
     blocks: list[Block] = [Block(0, False, False)]
     sections = position = links = 0
 
@@ -89,25 +99,67 @@ def split_blocks(html: str) -> list[Block]:
         if name in _CONTAINERS:
             links = 0
             if not closing:
-                _, outside, article, section = stack[-1]
+                _, outside, article, section, inside = stack[-1]
                 named = " ".join(a or b for a, b in _NAMED.findall(match["attributes"])).replace('"', " ").replace("'", " ")
                 outside = outside or name in _OUTSIDE or (name == "header" and not article)
-                outside = outside or (name not in ("html", "body", "main", "article") and bool(_BOILERPLATE_NAMES.search(named)))
+                words = frozenset(word.strip().strip("_-").lower() for word in _BOILERPLATE_NAMES.findall(named))
+                if words and name not in ("html", "body", "main", "article"):
+                    containers.append((inside, words))
+                    inside = len(containers) - 1
                 if name in ("article", "main"):
                     sections, article = sections + 1, True
                     section = sections
-                stack.append((name, outside, article, section))
+                    around.append(inside)
+                stack.append((name, outside, article, section, inside))
             elif any(name == opened for opened, *_ in stack):
                 while stack.pop()[0] != name:
                     pass
         elif not closing and _BOILERPLATE_NAMES.search(" ".join(a for a, _ in _NAMED.findall(match["attributes"])).replace('"', " ")):
             blocks.append(Block(stack[-1][3], stack[-1][2], True))
             continue
-        blocks.append(Block(stack[-1][3], stack[-1][2], stack[-1][1], not closing and name in _HEADINGS))
+        blocks.append(Block(stack[-1][3], stack[-1][2], stack[-1][1], not closing and name in _HEADINGS, stack[-1][4]))
     add(html[position:])
     for block in blocks:
         block.text = " ".join(unescape("".join(block.parts)).split())
-    return [block for block in blocks if block.text]
+    blocks = [block for block in blocks if block.text]
+    boilerplate = _boilerplate_containers(blocks, containers, around)
+    for block in blocks:
+        block.outside = block.outside or block.named in boilerplate
+    return blocks
+
+
+def _boilerplate_containers(blocks: list[Block], containers: list[tuple[int, frozenset[str]]], around: list[int]) -> set[int]:
+    """The named containers whose text is boilerplate, as their own name or that of one around them says.
+
+    A name says nothing if its container holds the article with the most text, or most of the page's text, as
+    "no-sidebar" around a whole page does. Neither does a word that names the parts which together hold most of it.
+    Text counts without links, and less in short blocks.
+    """
+    own, sections = [0.0] * len(containers), [0.0] * len(around)
+    for block in blocks:
+        if not block.outside:
+            size = max(len(block.text) - block.linked, 0)
+            own[block.named] += size * min(1, size / _LONG)
+            if block.section or not block.named:
+                sections[block.section] += size * min(1, size / _LONG)
+    held = own.copy()
+    for at in range(len(containers) - 1, 0, -1):
+        held[containers[at][0]] += held[at]
+
+    def most(size: float, words: frozenset[str]) -> bool:
+        return size > held[0] * (0.9 if any(map(_BY_OTHERS.fullmatch, words)) else 0.5)
+
+    spared = {at for at, (_, words) in enumerate(containers) if most(held[at], words)}
+    at = around[sections.index(max(sections))]
+    while at:
+        spared.add(at)
+        at = containers[at][0]
+    told, by_word = [frozenset()], Counter()
+    for at, (parent, words) in enumerate(containers[1:], 1):
+        told.append(told[parent] if at in spared else told[parent] | words)
+        by_word.update(dict.fromkeys(told[at], own[at]))
+    common = {word for word, size in by_word.items() if most(size, frozenset([word]))}
+    return {at for at, words in enumerate(told) if words - common}
 
 
 def _other_script(text: str) -> bool:

@@ -98,6 +98,21 @@ def test_main_text_without_an_article_element(sentence):
     assert main_text.main_text(html) == f"Air\n{body}\nShort."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content-sidebar-wrap"><article><p>{0}</p></article><div class="sidebar"><p>{1}</p></div></div>',
+        '<div class="container no-sidebar"><div><p>{0}</p><p>{0}</p></div><div id="comments"><p>{1}</p></div></div>',
+        '<div class="text widget"><p>{0}</p></div><div class="widget"><p>{0}</p></div><div class="menu"><p>{1}</p></div>',
+        '<main><div class="no-sidebar"><article>{0}</article></div><div class="comments"><article>{1}</article></div></main>',
+    ],
+)
+def test_names_of_containers_around_the_main_text_say_nothing(page):
+    text, other = "It is in the air of the city that we live. " * 8, "This is what others say of it. " * 8
+    got = main_text.main_text(page.format(text, other))
+    assert got.split("\n") == [text.strip()] * page.count("{0}")
+
+
 def test_main_text_of_a_page(spark):
     long_text = "the cat sat on the mat and it was happy to be in the sun for a day " * 3
     # An invented page with unclosed tags, a notice and comments inside the article.
