@@ -167,16 +167,32 @@ def _other_script(text: str) -> bool:
     return not text.isascii() and 2 * sum(char > "\u024f" for char in text) > len(text)
 
 
-def classify(block: Block) -> str:
-    """First pass: good, bad, or open where a block is too short or too plain to tell."""
+def _stop_words(text: str) -> tuple[int, int]:
+    """How many words of a text are stop words, and how many words it has."""
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words), len(words)
+
+
+def has_listed_language(blocks: list[Block]) -> bool:
+    """Do the page's long blocks hold as many stop words as texts in the listed languages do?"""
+    long = [b for b in blocks if not b.outside and len(b.text) >= _LONG and b.linked <= _LINKED * len(b.text)]
+    counts = [_stop_words(block.text) for block in long]
+    return sum(found for found, _ in counts) >= _DENSE * sum(words for _, words in counts)
+
+
+def classify(block: Block, listed: bool = True) -> str:
+    """First pass: good, bad, or open where a block is too short or too plain to tell.
+
+    Stop words count only on pages in a ``listed`` language; on others length and links decide.
+    """
     if block.outside:
         return _BAD
     length = len(block.text)
     if block.linked > _LINKED * length and not (block.in_article and length > _LONG):
         return _OPEN if block.in_article else _BAD
-    words = block.text.lower().split()
-    density = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    if length >= _LONG and (density >= _DENSE or _other_script(block.text)):
+    found, words = _stop_words(block.text)
+    density = found / words
+    if length >= _LONG and (density >= _DENSE or not listed or _other_script(block.text)):
         return _GOOD
     if block.in_article:
         return _OPEN
@@ -190,7 +206,8 @@ def main_text(html: str) -> str:
     it if two are as near, for a heading the one after it). In a section without decided blocks, an article's blocks are good and others bad.
     """
     blocks = split_blocks(html)
-    labels = [classify(block) for block in blocks]
+    listed = has_listed_language(blocks)
+    labels = [classify(block, listed) for block in blocks]
     before = _nearest(blocks, labels, range(len(blocks)))
     after = _nearest(blocks, labels, range(len(blocks) - 1, -1, -1))
     kept = []

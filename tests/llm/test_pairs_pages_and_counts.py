@@ -88,7 +88,7 @@ def test_edited_benchmark_items_are_found_and_clean_documents_left_alone(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("sentence", ["这是一篇关于城市空气质量的长篇报道。", "Сегодня в городе прошёл сильный дождь.", "It is in the air of the city that we live."])
+@pytest.mark.parametrize("sentence", ["这是一篇关于城市空气质量的长篇报道。", "Сегодня в городе прошёл сильный дождь.", "Wczoraj wieczorem nad miastem przeszła gwałtowna burza.", "It is in the air of the city that we live."])
 def test_main_text_without_an_article_element(sentence):
     body = " ".join([sentence] * 12)
     html = (
