@@ -95,7 +95,7 @@ def random_stretch(value: Column, least: Column) -> Column:
 
 
 def _random_spans(text: Column, known: Column) -> Column:
-    """Random-looking strings outside the ``known`` spans and not on the allow-list."""
+    """Random-looking strings outside the ``known`` spans (in order of start) and not on the allow-list."""
 
     def inspect(span: Column) -> Column:
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
@@ -112,10 +112,20 @@ def _random_spans(text: Column, known: Column) -> Column:
             F.lit("entropy").alias("kind"),
         )
 
-    candidates = F.filter(
-        _spans(text, "entropy", len(FORMATS), CANDIDATE, 0, WINDOW),
-        lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])),
-    )
+    def outside(span: Column) -> Column:
+        """The parts of a candidate before, between and after the known spans, if they fill a window."""
+        inner = F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+        ends = F.array_append(inner, span.withField("start", span["end"]))
+        start = F.struct(span["start"].alias("at"), F.array().cast(SPAN).alias("parts"))
+
+        def cut(state: Column, k: Column) -> Column:
+            part = F.struct(state["at"].alias("start"), span["rank"].alias("rank"), k["start"].alias("end"), span["kind"].alias("kind"))
+            parts = F.when(k["start"] - state["at"] >= WINDOW, F.array_append(state["parts"], part)).otherwise(state["parts"])
+            return F.struct(F.greatest(state["at"], k["end"]).alias("at"), parts.alias("parts"))
+
+        return F.aggregate(ends, start, cut, lambda state: state["parts"])
+
+    candidates = F.flatten(F.transform(_spans(text, "entropy", len(FORMATS), CANDIDATE, 0, WINDOW), outside))
     return F.filter(F.transform(candidates, inspect), lambda s: s["start"].isNotNull())
 
 

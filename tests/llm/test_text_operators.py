@@ -139,6 +139,15 @@ def test_random_keys_of_two_kinds_of_characters_are_found(spark):
     assert [got[i] for i in range(7)] == ["entropy:4:28"] * 3 + [""] * 4
 
 
+def test_the_rest_of_a_string_around_a_known_secret_is_scored(spark):
+    # All credentials here are made up for the test.
+    access, key, hexes = "AKIA" + "Q7" * 8, "qX7wLp2ZkT9vBn4RsY8dHc3M", "0123456789abcdef01234567"
+    texts = [f"x {access}/{key} y", f"{key}/{hexes}/{key}", f"a/b/{hexes}/c"]
+    got = {r.doc_id: r.text for r in secrets.mask_secrets(documents(spark, texts)).collect()}
+    assert all(key[:20] not in got[i] and key[-20:] not in got[i] and hexes not in got[i] for i in range(3))
+    assert got[0].startswith("x [SECRET]") and got[0].endswith(" y") and got[2] == "a/b/[SECRET]/c"
+
+
 @pytest.mark.parametrize(
     "operator",
     [
