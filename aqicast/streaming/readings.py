@@ -13,8 +13,8 @@ minus the allowed lateness L; r counts only while the end of its local day is
 later than ``cutoff(r)``. That is the same as: no reading with
 ``ts >= day_end + L`` was received before r, so per batch it suffices to know,
 for each distinct day end E, the first arrival of a reading with
-``ts >= E + L`` (a suffix minimum over the batch's distinct hours, which are
-bounded by the time span, not by the data). A day is closed, and emitted once,
+``ts >= E + L`` (a suffix minimum over the batch's distinct instants, taken
+within each UTC day and then over the days). A day is closed, and emitted once,
 when the largest ``ts`` seen reaches its end plus L.
 """
 
@@ -129,10 +129,10 @@ def first_arrival_after(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
     """For each threshold instant X: the first ``received_at`` among rows with ``ts >= X``.
 
     Rows are reduced to their distinct ``ts`` first. Thresholds are then merged
-    into that ordered list and a running minimum from the latest instant down
-    gives each threshold the earliest arrival at or after it. Both lists hold
-    one entry per distinct hour or day end of the span, so this single ordered
-    pass is bounded by the length of the span, not by the number of readings.
+    into that list, and a running minimum from the latest instant of each UTC
+    day down gives each threshold the earliest arrival at or after it on its
+    day. The earliest arrival of all later days comes from a second running
+    minimum over one row per day: only that one is a single ordered pass.
     """
     per_ts = rows.groupBy("ts").agg(F.min("received_at").alias("_first"))
     marks = per_ts.select(F.col("ts").alias("_at"), "_first", F.lit(0).alias("_kind")).unionByName(
@@ -141,9 +141,16 @@ def first_arrival_after(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
         )
     )
     # latest first; at equal instants a reading precedes a threshold, so ts == X counts
-    down = Window.orderBy(F.desc("_at"), F.asc("_kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = marks.select("_at", "_kind", F.min("_first").over(down).alias("first_arrival"))
-    return running.filter(F.col("_kind") == 1).select(F.col("_at").alias("threshold"), "first_arrival")
+    down = Window.partitionBy("_day").orderBy(F.desc("_at"), F.asc("_kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = marks.withColumn("_day", F.expr("unix_seconds(_at) div 86400"))
+    running = marks.select("_day", "_at", "_kind", F.min("_first").over(down).alias("_same_day"))
+    days = marks.groupBy("_day").agg(F.min("_first").alias("_first"))
+    later = days.select("_day", F.min("_first").over(Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)).alias("_later"))
+    return (
+        running.filter(F.col("_kind") == 1)
+        .join(F.broadcast(later), "_day", "left")
+        .select(F.col("_at").alias("threshold"), F.least("_same_day", "_later").alias("first_arrival"))
+    )
 
 
 def localized(rows: DataFrame, zones: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -54,9 +56,25 @@ def test_day_close_stream_equals_batch(spark, tiny_dir):
     assert sorted((r["site_id"], r["n_dropped"]) for r in dropped) == [(10, 1), (20, 1)]
 
 
-def test_watermarked_close_matches_exact_close_without_late_rows(spark):
-    import datetime as dt
+def test_first_arrivals_match_a_plain_version_and_order_instants_by_day(spark):
+    start, rng = dt.datetime(2024, 1, 1), random.Random(3)
+
+    def instant() -> dt.datetime:
+        return start + dt.timedelta(seconds=rng.randrange(6 * 86400))
+
+    rows = [(instant(), instant()) for _ in range(300)]
+    marks = [instant() for _ in range(60)] + [rows[0][0], start, start + dt.timedelta(days=9)]
+    arrivals = stream.first_arrival_after(
+        spark.createDataFrame(rows, "ts timestamp, received_at timestamp"), spark.createDataFrame([(m,) for m in marks], "threshold timestamp")
+    )
+    want = [(m, min((at for ts, at in rows if ts >= m), default=None)) for m in marks]
+    assert sorted(map(str, (tuple(r) for r in arrivals.collect()))) == sorted(map(str, want))
+    plan = arrivals._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "_at#" in line]
+    assert windows and all("[_day#" in line for line in windows)
 
+
+def test_watermarked_close_matches_exact_close_without_late_rows(spark):
     root = tempfile.mkdtemp(prefix="wm-")
     landing, table, ckpt = (os.path.join(root, p) for p in ("landing", "table", "ckpt"))
     zones = spark.createDataFrame([(1, "America/Denver"), (2, "America/Denver")], "site_id long, tz string")
