@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from aqicast.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
+    line_dedup,
     main_text,
     near_duplicates,
     packing,
@@ -82,3 +84,18 @@ def token_counts_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: tokens before and after personal data and secrets are masked, and how much was encoded again."""
     edited = secrets.masking_edits(_table(spark, data_dir, "documents").select("doc_id", "text"), PERSONAL)
     return token_counts.count_after_edits(edited, tokenizer_file(name=RANKS))
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: lines, lines dropped because ten documents or more have them, hash of what is left."""
+    return line_dedup.drop_common_lines(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: units, form and cut lengths of its fill-in-the-middle text, hashes of that text and of the original."""
+    made = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    hashes = (F.sha2(text.cast("binary"), 256).alias(name) for text, name in ((F.col("output"), "output_sha256"), (restored, "restored_sha256")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *hashes)
