@@ -14,9 +14,13 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqicast.session import checkpoint_dir
+
 MIN_DOCUMENTS = 10
 MIN_CHARS = 1
 _STRIPPED = " \t\n\v\f\r"
+# Lines with more than one part in this many of all lines join by broadcast: there are fewer of them than parts.
+_SHARES = 10_000
 
 
 def text_lines(text: Column) -> Column:
@@ -26,7 +30,9 @@ def text_lines(text: Column) -> Column:
 
 def line_key(line: Column) -> Column:
     """What must be equal for two lines to count as the same."""
-    return F.translate(F.btrim(line, F.lit(_STRIPPED)), string.ascii_uppercase, string.ascii_lowercase)
+    stripped = F.btrim(line, F.lit(_STRIPPED))
+    is_ascii = F.octet_length(stripped) == F.length(stripped)
+    return F.when(is_ascii, F.lower(stripped)).otherwise(F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def keep_bitmaps(
@@ -41,19 +47,21 @@ def keep_bitmaps(
     """
     lines = documents.select(F.col("doc_id"), F.posexplode(text_lines(F.col("text"))).alias("position", "line"))
     keyed = lines.withColumn("line", line_key(F.col("line"))).where(F.length("line") >= min_chars)
-    occurrences = (
-        keyed.withColumn("line", F.unhex(F.md5("line")))
-        .repartitionByRange("line", "doc_id")
-        .sortWithinPartitions("line", "doc_id", "position")
-    )
+    checkpoint_dir(documents.sparkSession)
+    occurrences = keyed.select("doc_id", "position", F.unhex(F.md5("line")).alias("line")).checkpoint()
+    in_order = occurrences.repartitionByRange("line", "doc_id").sortWithinPartitions("line", "doc_id", "position")
     in_document = Window.partitionBy("line", "doc_id").orderBy("position")
-    firsts = occurrences.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
+    firsts = in_order.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
     common = (
         firsts.groupBy("line")
         .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "position")).alias("first"))
         .where(F.col("documents") >= min_documents)
+        .checkpoint()
     )
-    dropped = occurrences.join(common, "line")
+    is_hot = F.col("documents") > occurrences.count() // _SHARES
+    marked = occurrences.join(F.broadcast(common.where(is_hot).drop("documents")), "line", "left")
+    others = marked.where("first IS NULL").drop("first").join(common.where(~is_hot).drop("documents"), "line")
+    dropped = marked.where("first IS NOT NULL").unionByName(others)
     if keep_first:
         dropped = dropped.where(F.struct("doc_id", "position") != F.col("first"))
     words = dropped.groupBy("doc_id", F.expr("position div 64").cast("int").alias("word")).agg(
