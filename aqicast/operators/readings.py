@@ -127,6 +127,26 @@ def site_daily_mean_pm25(readings: DataFrame, zones: DataFrame, wanted: DataFram
     return daily
 
 
+def daily_means_with_late(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """(site_id, day, n_late, collected_pm25, mean_pm25): the daily mean as first collected and as it stands now.
+
+    A reading is late if it arrived more than two hours after its local day ended; the collected mean leaves
+    late ones out and is null if all were late.
+    """
+    r = readings.select("reading_id", "site_id", "ts", "pm25", "received_at").filter(valid_pm25("pm25"))
+    late = F.col("received_at") > day_end("day", "tz") + F.expr(LATE_AFTER)
+    return (
+        localize(distinct_readings(r), zones)
+        .withColumn("_late", late)
+        .groupBy("site_id", "day")
+        .agg(
+            F.count_if("_late").alias("n_late"),
+            exact_mean(F.when(~F.col("_late"), F.col("pm25"))).alias("collected_pm25"),
+            exact_mean("pm25").alias("mean_pm25"),
+        )
+    )
+
+
 def with_aqi(daily: DataFrame, source: str = "mean_pm25", out: str = "aqi") -> DataFrame:
     """Add the AQI of a (mean) concentration column, converted once."""
     return daily.withColumn(out, concentration_to_aqi(source))

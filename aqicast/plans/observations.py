@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqicast.functions.aqi import aqi_category, truncate_aqi
+from aqicast.operators import cleaning
 from aqicast.operators import features as feat
 from aqicast.operators import observations as ops
 from aqicast.operators import readings as rops
@@ -41,6 +42,21 @@ def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read_typed(spark, paths.typed)
 
 
+def clean_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Observations ready for training: real dates, registered county names, restored AQI values, repeats merged.
+
+    Writes them to a table that a retrain can read, and unusable rows, unchanged but for the reason, to a second
+    one; the source is never rewritten. Returns the clean table as written, with the number of copies of each row.
+    """
+    t = Tables(spark, data_dir)
+    paths = store.paths_under(out_dir or new_output_dir(spark, "clean-observations"))
+    judged = cleaning.judged_observations(t.observations, t.counties)
+    clean = cleaning.merged_repeats(judged)
+    clean.withColumn("year", F.year("date")).write.mode("errorifexists").partitionBy("year").parquet(paths.typed)
+    judged.where("reason IS NOT NULL").drop("clean").write.mode("errorifexists").parquet(paths.quarantine)
+    return spark.read.parquet(paths.typed).select(*clean.columns)
+
+
 def observation_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct date text that would make the strict training load fail, with its row count."""
     return ops.bad_date_texts(Tables(spark, data_dir).observations)
