@@ -79,3 +79,21 @@ def number_rows(df: DataFrame, order_cols: list[str], start_after: Column | int,
         out, (base.cast("long") + F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long")
     )
     return numbered.drop("_part", "_pos", "_offset")
+
+
+def counted_before(rows: DataFrame, group: str, value: str, counted: str, out: str) -> DataFrame:
+    """Add ``out``: how many rows with a true ``counted`` come up to each row, by ``value`` within its group.
+
+    Uncounted rows come before counted ones of the same value, so theirs is the number of smaller ones. As in
+    :func:`number_rows` no group is gathered in one task: partitions of the ordered rows count for themselves
+    and add what the partitions before them hold.
+    """
+    order = [group, value, counted]
+    checkpoint_dir(rows.sparkSession)
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("_part", group).orderBy(value, counted).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_part", group).agg(F.count_if(counted).alias("_n"))
+    offsets = totals.select("_part", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = placed.withColumn("_inside", F.count_if(counted).over(inside)).join(F.broadcast(offsets), ["_part", group])
+    return numbered.withColumn(out, F.col("_before") + F.col("_inside")).drop("_part", "_inside", "_before")

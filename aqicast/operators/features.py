@@ -71,6 +71,16 @@ def training_table(
     )
 
 
+def with_fewer_lags(table: DataFrame, keys: list[str], date_col: str, n_lags: int, value_col: str = "aqi") -> DataFrame:
+    """The rows of a training table with only their newest ``n_lags`` lags, and mean and std over those."""
+    names = feature_names(value_col, n_lags)
+    lags = [F.col(name) for name in names[:n_lags]]
+    mean = sum(lags[1:], lags[0]) / F.lit(float(n_lags))
+    return table.select(
+        *keys, date_col, value_col, *names[:n_lags], mean.alias(names[n_lags]), _sample_std(lags, mean).alias(names[n_lags + 1])
+    )
+
+
 def rolling_stats_all_rows(series: DataFrame, keys: list[str], date_col: str, value_col: str = "aqi", n: int = 7) -> DataFrame:
     """Lags 1 and ``n``, rolling mean and sample std over the previous ``n`` rows, every row kept.
 
