@@ -14,13 +14,12 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqicast.llm.group_join import join_groups
 from aqicast.session import checkpoint_dir
 
 MIN_DOCUMENTS = 10
 MIN_CHARS = 1
 _STRIPPED = " \t\n\v\f\r"
-# Lines with more than one part in this many of all lines join by broadcast: there are fewer of them than parts.
-_SHARES = 10_000
 
 
 def text_lines(text: Column) -> Column:
@@ -54,14 +53,11 @@ def keep_bitmaps(
     firsts = in_order.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
     common = (
         firsts.groupBy("line")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "position")).alias("first"))
-        .where(F.col("documents") >= min_documents)
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "position")).alias("first"))
+        .where(F.col("n") >= min_documents)
         .checkpoint()
     )
-    is_hot = F.col("documents") > occurrences.count() // _SHARES
-    marked = occurrences.join(F.broadcast(common.where(is_hot).drop("documents")), "line", "left")
-    others = marked.where("first IS NULL").drop("first").join(common.where(~is_hot).drop("documents"), "line")
-    dropped = marked.where("first IS NOT NULL").unionByName(others)
+    dropped = join_groups(occurrences, common, ["line"], occurrences.count())
     if keep_first:
         dropped = dropped.where(F.struct("doc_id", "position") != F.col("first"))
     words = dropped.groupBy("doc_id", F.expr("position div 64").cast("int").alias("word")).agg(

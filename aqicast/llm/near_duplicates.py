@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqicast.llm.components import connected_components
+from aqicast.llm.group_join import join_groups
 from aqicast.llm.words import blocks, mix, split_words, text_bytes, window_hashes
 from aqicast.session import checkpoint_dir
 
@@ -152,20 +153,23 @@ def _verify(least: float):
     return run
 
 
-def _bucket_ends(members: DataFrame) -> DataFrame:
-    """First and last text of every bucket that holds several, by an aggregation that combines map-side."""
-    return members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-
-
-def _links(members: DataFrame, words: DataFrame, least: float) -> DataFrame:
-    """Star search in buckets: (bucket, doc_id) rows to verified links (a, b, similarity) with a > b."""
-    pairs = (
-        members.join(_bucket_ends(members), "bucket")
+def _star_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, of each text (doc_id, keys) with the first and the last text of its buckets."""
+    members = texts.select("doc_id", F.posexplode("keys").alias("band", "key"))
+    ends = members.groupBy("band", "key").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")
+    )
+    return (
+        join_groups(members, ends.where("low < high"), ["band", "key"], BANDS * texts.count())
         .select("doc_id", F.explode(F.array("low", "high")).alias("end"))
         .where("doc_id != end")
         .select(F.greatest("doc_id", "end").alias("a"), F.least("doc_id", "end").alias("b"))
         .distinct()
     )
+
+
+def _links(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """Verified links (a, b, similarity) among pairs of texts."""
     left, right = (words.select(F.col("doc_id").alias(k), F.col("words").alias(f"words_{k}")) for k in "ab")
     return (
         pairs.join(left, "a")
@@ -229,7 +233,8 @@ def _links_between_groups(texts: DataFrame, least: float) -> DataFrame:
     A bucket's largest group and its other texts are dealt into blocks. Every block of the others meets all blocks;
     those of the largest group don't meet each other.
     """
-    members = texts.select("doc_id", "root", F.octet_length("words").alias("size"), F.posexplode("keys").alias("band", "key"))
+    slim = texts.select("doc_id", "root", F.octet_length("words").alias("size"), "keys").checkpoint()
+    members = slim.select("doc_id", "root", "size", F.posexplode("keys").alias("band", "key"))
     groups = members.groupBy("band", "key", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
     buckets = (
         groups.groupBy("band", "key")
@@ -243,6 +248,7 @@ def _links_between_groups(texts: DataFrame, least: float) -> DataFrame:
     buckets = buckets.select(
         "band",
         "key",
+        "n",
         F.col("main.root").alias("main"),
         count(F.col("main.n"), F.col("main.size")).alias("main_blocks"),
         count(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("other_blocks"),
@@ -250,7 +256,7 @@ def _links_between_groups(texts: DataFrame, least: float) -> DataFrame:
     in_main, others, all_blocks = F.col("root") == F.col("main"), F.col("other_blocks"), F.col("other_blocks") + F.col("main_blocks")
     spread = F.xxhash64("doc_id")
     dealt = (
-        members.join(buckets, ["band", "key"])
+        join_groups(members, buckets, ["band", "key"], BANDS * slim.count())
         .withColumn("block", F.when(in_main, others + F.pmod(spread, "main_blocks")).otherwise(F.pmod(spread, others)).cast("int"))
         .select("doc_id", "band", "key", "block", F.explode(F.sequence(F.lit(0), F.when(in_main, others).otherwise(all_blocks) - 1)).alias("met"))
         .select("doc_id", "band", "key", "block", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
@@ -275,15 +281,13 @@ def near_duplicate_links(documents: DataFrame, least: float = SIMILARITY) -> tup
         .where(F.size("keys") > 0)
         .checkpoint()
     )
-    first = sketches.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    classes = sketches.join(first, "digest").select("doc_id", "class_id")
+    first = sketches.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("n"))
+    classes = join_groups(sketches.select("doc_id", "digest"), first, ["digest"], sketches.count()).select("doc_id", "class_id")
     distinct = sketches.join(first, F.col("doc_id") == F.col("class_id"), "left_semi").select("doc_id", "keys").checkpoint()
-    members = distinct.select("doc_id", F.posexplode("keys").alias("band", "key")).select(
-        "doc_id", F.struct("band", "key").alias("bucket")
-    )
-    searched = members.join(_bucket_ends(members), "bucket").select("doc_id").distinct()
+    pairs = _star_pairs(distinct).checkpoint()
+    searched = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     words = texts.join(searched, "doc_id").mapInArrow(_hashed_words, "doc_id long, words binary").checkpoint()
-    links = _links(members, words, least).checkpoint()
+    links = _links(pairs, words, least).checkpoint()
     roots = connected_components(links.select("a", "b")).withColumnRenamed("node", "doc_id")
     grouped = words.join(distinct, "doc_id").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     return classes, links.unionByName(_links_between_groups(grouped, least)).checkpoint()

@@ -10,6 +10,7 @@ import pytest
 
 from aqicast.llm import decontamination, main_text, near_duplicates, token_counts, url_filter
 from aqicast.llm.components import connected_components
+from aqicast.llm.group_join import join_groups
 from aqicast.llm.queries import RANKS, tokenizer_file
 from tests.llm.corpus import corpus, documents, sentence_words
 
@@ -68,6 +69,15 @@ def test_a_text_joins_a_group_through_a_member_inside_its_buckets(spark):
     assert {r.group_id for r in got} == {0}
 
 
+def test_rows_meet_their_group_whatever_its_size(spark):
+    rows = [(key, i) for key, n in {"a": 50, "b": 9, "c": 1, "alone": 3}.items() for i in range(n)] + [(None, 0)]
+    table = spark.createDataFrame(rows, "key string, i int")
+    groups = spark.createDataFrame([("a", 50, 1), ("b", 9, 2), ("c", 1, 3), ("empty", 0, 4)], "key string, n long, fact int")
+    expected = sorted((key, i, {"a": 1, "b": 2, "c": 3}[key]) for key, i in rows if key in ("a", "b", "c"))
+    for shares in (1, 4, 10, 1000):
+        assert sorted(tuple(r) for r in join_groups(table, groups, ["key"], len(rows), shares).collect()) == expected
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 150), (150, 180), (180, 200)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
