@@ -35,6 +35,12 @@ def test_copies_count_once(spark, hot):
     assert quality[(1, 1)]["n_rows"] == 5023 and quality[(1, 1)]["n_distinct"] == 24
 
 
+def test_daily_means_spread_readings_before_they_group_them(spark, hot):
+    plan = site_daily_mean_pm25(*hot)._jdf.queryExecution().optimizedPlan().toString()
+    by_id = plan.index("Aggregate [reading_id")
+    assert "RepartitionByExpression [reading_id" in plan[by_id:]
+
+
 def test_features_ignore_the_current_and_later_rows(spark):
     base = [(dt.date(2024, 1, 1) + dt.timedelta(days=i), float(i % 9) * 7) for i in range(20)]
     changed = base[:15] + [(d, v + 1000.0) for d, v in base[15:]]
