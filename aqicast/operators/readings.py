@@ -7,10 +7,9 @@ distinct readings whose PM2.5 is neither null nor NaN.
 
 Shuffle plan of the daily mean: a map-side join to the site zones (broadcast
 when the site table is small, else a skew-aware sort-merge join), filtering of
-invalid values, a de-duplication by ``reading_id`` whose partial aggregation
-collapses copies before the shuffle (so even a reading delivered a million
-times costs one row per map task), then the site-day aggregation, again with
-partial aggregation before its shuffle.
+invalid values, a de-duplication by ``reading_id`` after a shuffle over all
+partitions (all copies of a reading stream through one task, which keeps one of
+them), then the site-day aggregation, with partial aggregation before its shuffle.
 """
 
 from __future__ import annotations
