@@ -153,14 +153,22 @@ def _verify(least: float):
     return run
 
 
+def _join_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Members (band, key, ...) with the facts about their bucket; members of other buckets drop out.
+
+    Both sides are shuffled for the join, as ``buckets`` was aggregated by other columns than the joined one. So adaptive
+    execution can split a bucket that holds a large share of all texts.
+    """
+    bucket = F.struct("band", "key")
+    return members.withColumn("bucket", bucket).join(buckets.withColumn("bucket", bucket).drop("band", "key"), "bucket").drop("bucket")
+
+
 def _star_pairs(texts: DataFrame) -> DataFrame:
     """Pairs (a, b), a > b, of each text (doc_id, keys) with the first and the last text of its buckets."""
     members = texts.select("doc_id", F.posexplode("keys").alias("band", "key"))
-    ends = members.groupBy("band", "key").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")
-    )
+    ends = members.groupBy("band", "key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     return (
-        join_groups(members, ends.where("low < high"), ["band", "key"], BANDS * texts.count())
+        _join_buckets(members, ends.where("low < high"))
         .select("doc_id", F.explode(F.array("low", "high")).alias("end"))
         .where("doc_id != end")
         .select(F.greatest("doc_id", "end").alias("a"), F.least("doc_id", "end").alias("b"))
@@ -248,7 +256,6 @@ def _links_between_groups(texts: DataFrame, least: float) -> DataFrame:
     buckets = buckets.select(
         "band",
         "key",
-        "n",
         F.col("main.root").alias("main"),
         count(F.col("main.n"), F.col("main.size")).alias("main_blocks"),
         count(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("other_blocks"),
@@ -256,7 +263,7 @@ def _links_between_groups(texts: DataFrame, least: float) -> DataFrame:
     in_main, others, all_blocks = F.col("root") == F.col("main"), F.col("other_blocks"), F.col("other_blocks") + F.col("main_blocks")
     spread = F.xxhash64("doc_id")
     dealt = (
-        join_groups(members, buckets, ["band", "key"], BANDS * slim.count())
+        _join_buckets(members, buckets)
         .withColumn("block", F.when(in_main, others + F.pmod(spread, "main_blocks")).otherwise(F.pmod(spread, others)).cast("int"))
         .select("doc_id", "band", "key", "block", F.explode(F.sequence(F.lit(0), F.when(in_main, others).otherwise(all_blocks) - 1)).alias("met"))
         .select("doc_id", "band", "key", "block", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))

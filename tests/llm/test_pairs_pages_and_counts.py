@@ -186,3 +186,12 @@ def test_counts_after_edits_equal_a_new_encoding(spark):
     got = {r.doc_id: r.n_tokens_after for r in token_counts.count_after_edits(table, tokenizer_file(name=RANKS)).collect()}
     assert got == {1: len(encoder.encode_ordinary("no words ")), 2: 0, 3: 1}
     assert os.path.exists(tokenizer_file())
+
+
+def test_texts_meet_their_bucket_in_one_join_that_can_be_split(spark):
+    from aqicast.llm.near_duplicates import _star_pairs
+
+    texts = spark.createDataFrame([(1, [5, 6]), (2, [5, 7]), (3, [5, 7]), (4, [8, 9])], "doc_id long, keys array<long>")
+    pairs = _star_pairs(texts)
+    assert sorted(map(tuple, pairs.collect())) == [(2, 1), (3, 1), (3, 2)]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
