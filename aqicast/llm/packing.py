@@ -13,10 +13,10 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +25,8 @@ from aqicast.llm.words import blocks, text_bytes
 
 MAX_LENGTH = 2048
 END_ID = 1
-_CACHED_WORDS = 150_000
+_CACHED_WORDS = 300_000
+_ENCODED_BYTES = 1 << 22  # of text at once: larger blocks repeat fewer words, smaller ones take less memory
 # Words of visible ASCII characters and Latin letters, and the units that the merge table sees of them.
 _PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 _UNITS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+")
@@ -38,44 +39,55 @@ class WordEncoder(dict):
     """Token ids of whole texts, by distinct words, for a byte-level BPE that lower-cases and drops white space.
 
     Such a tokenizer never joins characters across white space, so a text's ids are those of its
-    words in order. Words are cut at ASCII white space. Those of plain characters are split into the units of
-    the merge table, each merged once; all others pass through the whole tokenizer. When more than
-    ``_CACHED_WORDS`` words are known, those outside the current texts are forgotten.
+    words in order. Words are cut at ASCII white space, and each distinct word of a block of texts is looked up
+    once. Words of plain characters are split into the units of the merge table, each merged once; all others pass
+    through the whole tokenizer. When more than ``_CACHED_WORDS`` words are known, they become the older ones,
+    of which only those that occur again before the next such change are kept.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a Spark task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._merges = self._tokenizer.model
-        self[b""] = b""
+        self._older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        lower = word.lower()  # ASCII letters; the others follow below
-        if lower.isalpha():
-            ids = self[lower] if lower != word else self._merged(lower.decode())
-        else:
-            text = word.decode()
-            units = _UNITS.findall(text.lower()) if _PLAIN.fullmatch(text) and "<|" not in text else []
-            if len(units) > 1:
-                ids = b"".join([self[unit.encode()] for unit in units])
-            elif units:
-                ids = self._merged(units[0].encode().decode("latin-1").translate(_BYTE_SYMBOLS))
-            else:
-                ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encoded(word)
         self[word] = ids
         return ids
 
+    def _encoded(self, word: bytes) -> bytes:
+        lower = word.lower()  # ASCII letters; the others follow below
+        if lower.isalpha():
+            return self[lower] if lower != word else self._merged(lower.decode())
+        if lower[:-1].isalpha() and not lower[-1:].isdigit():  # a word and its punctuation mark
+            return self[lower[:-1]] + self[lower[-1:]]
+        text = word.decode()
+        units = _UNITS.findall(text.lower()) if _PLAIN.fullmatch(text) and "<|" not in text else []
+        if len(units) > 1:
+            return b"".join([self[unit.encode()] for unit in units])
+        if units:
+            return self._merged(units[0].encode().decode("latin-1").translate(_BYTE_SYMBOLS))
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def _merged(self, unit: str) -> bytes:
         return array("I", [token.id for token in self._merges.tokenize(unit)]).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
         if len(self) > _CACHED_WORDS:
-            current = {word: self[word] for words in split for word in words}
+            self._older = dict(self)
             self.clear()
-            self.update(current)
-            self[b""] = b""
-        return [np.frombuffer(b"".join(itemgetter(b"", *words)(self)), np.uint32) for words in split]
+        # Plain ASCII is lower-cased at once; elsewhere that could change how marks combine with letters.
+        lowered = [text.lower() if text.isascii() and b"<|" not in text else text for text in texts]
+        split = pc.ascii_split_whitespace(pa.array(lowered, pa.string()))
+        words = split.flatten().dictionary_encode()
+        known = pa.array([self[word] for word in words.dictionary.cast(pa.binary()).to_pylist()], pa.large_binary())
+        # Taking every word's ids in order lays them out as one array.
+        _, offsets, ids = known.take(words.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()] // 4
+        return np.split(np.frombuffer(ids or b"", np.uint32, ends[-1]), ends[1:-1])
 
 
 @lru_cache(maxsize=2)
@@ -119,7 +131,7 @@ def pack(
         encoder = word_encoder(tokenizer_file)
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), text_bytes(batch.column(1))
-            for part in blocks(texts):
+            for part in blocks(texts, _ENCODED_BYTES):
                 rows: list[list] = [[] for _ in _PIECES]
                 for doc_id, ids in zip(doc_ids[part], encoder.encode(texts[part]), strict=True):
                     ids, start = np.append(ids, np.uint32(end_id)).astype("<u4"), 0

@@ -86,6 +86,20 @@ def test_packed_pieces_hold_every_id_once_in_power_of_two_sequences(spark):
         packing.pack(documents(spark, texts), tokenizer_file(), longest=1000)
 
 
+def test_frequent_words_are_merged_once_while_rare_ones_come_and_go(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 50)
+    encoder, plain, merged = packing.WordEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file()), []
+    merge = encoder._merged
+    encoder._merged = lambda unit: merged.append(unit) or merge(unit)
+    words = sorted(set(sentence_words(random.Random(3), 900)))[:600]
+    for i in range(0, 600, 40):
+        texts = [" ".join(words[i : i + 40]), "", "A frequent, FREQUENT h\u0331 H\u0331 word1 <|ENDOFTEXT|>" if i % 80 else "  "]
+        found = encoder.encode([text.encode() for text in texts])
+        assert [ids.tolist() for ids in found] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert merged.count("frequent") == 1
+    assert [ids.tolist() for ids in encoder.encode([b""])] == [[]]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     held_out = language_id.held_out(F.col("doc_id"))
