@@ -153,11 +153,18 @@ def first_arrival_after(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def localized(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Readings with their site's local day, that day's end, and the closing threshold."""
-    z = broadcast_if_small(zones.select("site_id", "tz"))
-    out = rows.join(z, "site_id").withColumn("day", local_date("ts", "tz")).withColumn("day_end", day_end("day", "tz"))
-    return out.withColumn("threshold", F.col("day_end") + F.expr(LATENESS))
+def day_closings(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """(tz, day, day_end, threshold, first_arrival) of every local day that the rows may lie on.
+
+    A local day lies within a day of its UTC date in every zone, so the rows' few UTC dates and the
+    zones name all of them; no reading has to be tied to its site for this.
+    """
+    dates = rows.select(F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")).alias("_date")).distinct()
+    days = dates.select(F.explode(F.array(F.date_sub("_date", 1), "_date", F.date_add("_date", 1))).alias("day")).distinct()
+    ends = days.crossJoin(F.broadcast(zones.select("tz").distinct())).withColumn("day_end", day_end("day", "tz"))
+    ends = ends.withColumn("threshold", F.col("day_end") + F.expr(LATENESS))
+    arrivals = first_arrival_after(rows, ends.select("threshold").distinct())
+    return ends.join(F.broadcast(arrivals), "threshold", "left").select("tz", "day", "day_end", "threshold", "first_arrival")
 
 
 def mark_arrivals(rows: DataFrame, zones: DataFrame, previous_max_ts=None) -> DataFrame:
@@ -170,10 +177,8 @@ def mark_arrivals(rows: DataFrame, zones: DataFrame, previous_max_ts=None) -> Da
     first = rows.groupBy("reading_id").agg(
         *[F.first(c).alias(c) for c in ("site_id", "ts", "pm25")], F.min("received_at").alias("received_at")
     )
-    loc = localized(first, zones)
-    thresholds = loc.select("threshold").distinct()
-    arrivals = first_arrival_after(rows.select("ts", "received_at"), thresholds)
-    decided = loc.join(F.broadcast(arrivals), "threshold", "left")
+    local = first.join(broadcast_if_small(zones.select("site_id", "tz")), "site_id").withColumn("day", local_date("ts", "tz"))
+    decided = local.join(F.broadcast(day_closings(rows.select("ts", "received_at"), zones)), ["tz", "day"], "left")
     in_batch = F.col("first_arrival").isNull() | (F.col("first_arrival") >= F.col("received_at"))
     if previous_max_ts is not None:
         in_time = in_batch & (F.col("threshold") > F.lit(previous_max_ts))

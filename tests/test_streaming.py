@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import random
 import tempfile
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import functions as F
 
@@ -74,6 +75,24 @@ def test_first_arrivals_match_a_plain_version_and_order_instants_by_day(spark):
     assert windows and all("[_day#" in line for line in windows)
 
 
+def test_closing_instants_cover_every_local_day_and_repeats_are_removed_once(spark):
+    names = ["Pacific/Kiritimati", "Pacific/Pago_Pago", "America/Denver", "UTC"]
+    zones = spark.createDataFrame(list(enumerate(names)), "site_id long, tz string")
+    start, rng = dt.datetime(2024, 11, 2, tzinfo=dt.timezone.utc), random.Random(5)
+    # made-up readings around the end of daylight saving, received up to two days later
+    rows = [(i, i % 4, start + dt.timedelta(minutes=rng.randrange(4320)), 5.0) for i in range(200)]
+    rows = [(*row, row[2] + dt.timedelta(minutes=rng.randrange(2880))) for row in rows]
+    readings = spark.createDataFrame(rows, "reading_id long, site_id long, ts timestamp, pm25 double, received_at timestamp")
+    decided = stream.mark_arrivals(readings, zones)
+    counted = {r["reading_id"]: (r["day"], r["counted"]) for r in decided.collect()}
+    for reading_id, site_id, ts, _, received_at in rows:
+        zone = ZoneInfo(names[site_id])
+        day = ts.astimezone(zone).date()
+        limit = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), zone).astimezone(dt.timezone.utc) + dt.timedelta(hours=2)
+        assert counted[reading_id] == (day, not any(r[2] >= limit and r[4] < received_at for r in rows))
+    assert decided._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [reading_id#") == 1
+
+
 def test_watermarked_close_matches_exact_close_without_late_rows(spark):
     root = tempfile.mkdtemp(prefix="wm-")
     landing, table, ckpt = (os.path.join(root, p) for p in ("landing", "table", "ckpt"))
