@@ -66,14 +66,14 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return deduped.select(*readings.columns)
 
 
-def _spread_distinct(readings: DataFrame) -> DataFrame:
-    """:func:`distinct_readings` of a large table, in tasks of bounded memory.
+def _spread_distinct(readings: DataFrame, rows: int) -> DataFrame:
+    """:func:`distinct_readings` of a large table of at most ``rows`` rows, in tasks of bounded memory.
 
     Nearly all ids differ, so grouping before the shuffle would only hold a whole input split
-    in memory. The rows are shuffled first, over all shuffle partitions: adaptive execution goes
-    by their compressed size and would leave millions of ids to a task.
+    in memory. The rows are shuffled first, over partitions whose number grows with the table: adaptive
+    execution goes by their compressed size and would leave millions of ids to a task.
     """
-    return distinct_readings(over_all_partitions(readings, "reading_id"))
+    return distinct_readings(over_all_partitions(readings, "reading_id", rows=rows))
 
 
 def _wanted_days(readings: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -105,12 +105,12 @@ def _valid_local_readings(readings: DataFrame, zones: DataFrame, days: DataFrame
     if days is None:
         # de-duplicate first: the zone join and local-day conversion then run on
         # distinct readings, after the shuffle, with full parallelism
-        return localize(_spread_distinct(r), zones)
+        return localize(_spread_distinct(r, readings.count()), zones)
     r = _in_time_range(r, days)
     if days.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
         # a large wanted set is applied after aggregation (see site_daily_mean_pm25):
         # filtering raw readings against it would cost a shuffle of the readings
-        return localize(_spread_distinct(r), zones)
+        return localize(_spread_distinct(r, r.count()), zones)
     # a small wanted set filters the readings map-side, before any shuffle
     r = r.join(F.broadcast(days.select("site_id").distinct()), "site_id", "left_semi")
     r = localize(r, zones).join(F.broadcast(days), ["site_id", "day"], "left_semi")
@@ -145,7 +145,7 @@ def daily_means_with_late(readings: DataFrame, zones: DataFrame) -> DataFrame:
     r = readings.select("reading_id", "site_id", "ts", "pm25", "received_at").filter(valid_pm25("pm25"))
     late = F.col("received_at") > day_end("day", "tz") + F.expr(LATE_AFTER)
     return (
-        localize(distinct_readings(r), zones)
+        localize(_spread_distinct(r, readings.count()), zones)
         .withColumn("_late", late)
         .groupBy("site_id", "day")
         .agg(

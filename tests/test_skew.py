@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from aqicast.operators import common
 from aqicast.operators.features import training_table
 from aqicast.operators.readings import reading_quality, site_daily_mean_pm25
 
@@ -25,6 +27,12 @@ def hot(spark):
     return readings.repartition(8), zones
 
 
+def test_partitions_grow_with_the_readings(hot, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    plan = site_daily_mean_pm25(*hot)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[reading_id#\d+L\], 51\b", plan)
+
+
 def test_copies_count_once(spark, hot):
     readings, zones = hot
     daily = {(r["site_id"], r["day"].day): r for r in site_daily_mean_pm25(readings, zones).collect()}
