correct_late_actuals: one shuffle of the readings for copies and daily means

Symptom: The daily means with late readings moved every reading twice, first by reading to remove copies, then by site and day as wide partial sums.
Evidence: 46 MB shuffled for 606,416 readings, and 1685 CPU seconds a GB; partial sums hardly shrank the rows, as the readings of a day were spread over all tasks.
Fix: The local day and lateness are found before the shuffle, and readings are dealt by site and day, where copies are removed and means taken; sites with more readings than a task should hold are still dealt by reading.
Effect: at 1 GB of input CPU 1576 -> 1448 s, shuffle 6.66 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.09 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 916 -> 1037 MB; at 6 GB of input CPU 7517 -> 5958 s, shuffle 44.52 -> 14.78 GB, spill 0.62 -> 0.62 GB, read 10.35 -> 11.47 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1523 -> 1128 s, shuffle 6.10 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.95 GB, longest task 8 -> 17 s, peak JVM execution memory of a task 918 -> 954 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aqicast.functions.aqi import concentration_to_aqi
 from aqicast.functions.dates import date_span, day_end, day_end_epoch, day_start_epoch, local_date
-from aqicast.operators.common import BROADCAST_MAX_ROWS, broadcast_if_small, exact_mean, over_all_partitions, run_lengths
+from aqicast.operators.common import BROADCAST_MAX_ROWS, ROWS_PER_TASK, broadcast_if_small, exact_mean, over_all_partitions, run_lengths
 from aqicast.session import checkpoint_dir
 
 # Readings later than this past the end of their local day count as late.
@@ -54,26 +54,30 @@ def localize(readings: DataFrame, zones: DataFrame) -> DataFrame:
     return readings.join(z, "site_id").withColumn("day", local_date("ts", "tz"))
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
+def distinct_readings(readings: DataFrame, *shared: str) -> DataFrame:
     """One row per ``reading_id``: repeated deliveries are exact copies, so any copy serves.
 
+    Copies agree in ``shared`` columns too; rows already dealt by these are grouped where they are.
+
     Written as a grouping with ``first`` (what ``dropDuplicates`` plans to) so
     the result also combines with ``exceptAll``, which fails on a subset
     ``dropDuplicates`` in Spark 4.1.
     """
-    others = [c for c in readings.columns if c != "reading_id"]
-    deduped = readings.groupBy("reading_id").agg(*[F.first(c).alias(c) for c in others])
+    keys = [*shared, "reading_id"]
+    others = [c for c in readings.columns if c not in keys]
+    deduped = readings.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
     return deduped.select(*readings.columns)
 
 
-def _spread_distinct(readings: DataFrame, rows: int) -> DataFrame:
+def _spread_distinct(readings: DataFrame, rows: int, *shared: str) -> DataFrame:
     """:func:`distinct_readings` of a large table of at most ``rows`` rows, in tasks of bounded memory.
 
     Nearly all ids differ, so grouping before the shuffle would only hold a whole input split
     in memory. The rows are shuffled first, over partitions whose number grows with the table: adaptive
-    execution goes by their compressed size and would leave millions of ids to a task.
+    execution goes by their compressed size and would leave millions of ids to a task. They are dealt by
+    ``shared`` columns, in which copies agree, if any are given, else by ``reading_id``.
     """
-    return distinct_readings(over_all_partitions(readings, "reading_id", rows=rows))
+    return distinct_readings(over_all_partitions(readings, *(shared or ["reading_id"]), rows=rows), *shared)
 
 
 def _wanted_days(readings: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -141,12 +145,21 @@ def daily_means_with_late(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
     A reading is late if it arrived more than two hours after its local day ended; the collected mean leaves
     late ones out and is null if all were late.
+
+    Readings are dealt by site and day, so that one shuffle serves both the removal of copies and the means. Those of a
+    site with more readings than a task should hold are dealt one by one: not even its busiest day stays in one task.
     """
     r = readings.select("reading_id", "site_id", "ts", "pm25", "received_at").filter(valid_pm25("pm25"))
     late = F.col("received_at") > day_end("day", "tz") + F.expr(LATE_AFTER)
+    local = localize(r, zones).select("reading_id", "site_id", "day", "pm25", late.alias("_late"))
+    large_site = F.when(F.col("count") > ROWS_PER_TASK, F.col("site_id"))
+    rows, large = readings.groupBy("site_id").count().agg(F.sum("count"), F.collect_list(large_site)).first()
+    dealt_by = ["site_id", "day"]
+    if large:
+        local = local.withColumn("_single", F.when(F.col("site_id").isin(large), F.col("reading_id")))
+        dealt_by.append("_single")
     return (
-        localize(_spread_distinct(r, readings.count()), zones)
-        .withColumn("_late", late)
+        _spread_distinct(local, rows or 0, *dealt_by)
         .groupBy("site_id", "day")
         .agg(
             F.count_if("_late").alias("n_late"),
