daily_aqi_stream: find closing instants in one pass over each batch

Symptom: For every batch the daily close went over the same readings seven times, five of them only to find the instants at which days close.
Evidence: 28 stages over 4 batches scanned the cached readings (606,416 rows), 120 MB read from the cache, 55.9 s of CPU in tasks.
Fix: The readings are reduced once to their distinct instants with the first arrival, which are checkpointed; dates and first arrivals come from these.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1314 -> 1068 s, shuffle 3.59 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 14.82 -> 7.99 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5610 -> 4901 s, shuffle 24.43 -> 24.36 GB, spill 9.18 -> 7.34 GB, read 81.82 -> 45.34 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 909 -> 906 MB; with hot keys, at 1 GB of input CPU 1310 -> 1079 s, shuffle 3.52 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 14.79 -> 7.97 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -157,13 +157,16 @@ def day_closings(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """(tz, day, day_end, threshold, first_arrival) of every local day that the rows may lie on.
 
     A local day lies within a day of its UTC date in every zone, so the rows' few UTC dates and the
-    zones name all of them; no reading has to be tied to its site for this.
+    zones name all of them; no reading has to be tied to its site for this. The readings are passed
+    once, for their distinct instants, which are kept for the steps that follow.
     """
-    dates = rows.select(F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")).alias("_date")).distinct()
+    checkpoint_dir(rows.sparkSession)
+    instants = rows.groupBy("ts").agg(F.min("received_at").alias("received_at")).checkpoint()
+    dates = instants.select(F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")).alias("_date")).distinct()
     days = dates.select(F.explode(F.array(F.date_sub("_date", 1), "_date", F.date_add("_date", 1))).alias("day")).distinct()
     ends = days.crossJoin(F.broadcast(zones.select("tz").distinct())).withColumn("day_end", day_end("day", "tz"))
     ends = ends.withColumn("threshold", F.col("day_end") + F.expr(LATENESS))
-    arrivals = first_arrival_after(rows, ends.select("threshold").distinct())
+    arrivals = first_arrival_after(instants, ends.select("threshold").distinct())
     return ends.join(F.broadcast(arrivals), "threshold", "left").select("tz", "day", "day_end", "threshold", "first_arrival")
 
 

@@ -93,6 +93,20 @@ def test_closing_instants_cover_every_local_day_and_repeats_are_removed_once(spa
     assert decided._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [reading_id#") == 1
 
 
+def test_arrivals_are_decided_in_one_pass_and_rows_without_an_instant_stay(spark, tiny_dir):
+    t = Tables(spark, tiny_dir)
+    zones = site_zones(t.monitor_sites, t.counties)
+    readings = t.hourly_readings.select("reading_id", "site_id", "ts", "pm25", "received_at")
+    decided = stream.mark_arrivals(readings, zones)
+    assert decided._jdf.queryExecution().optimizedPlan().toString().count("Relation [reading_id#") == 1
+    # a made-up reading without an instant, delivered twice: it lies on no day, so it can't be too late
+    odd = spark.createDataFrame([(-1, 10, None, 5.0, dt.datetime(2024, 11, 2))] * 2, readings.schema)
+    rows = stream.mark_arrivals(readings.unionByName(odd), zones)
+    assert [(r["day"], r["counted"]) for r in rows.filter("reading_id = -1").collect()] == [(None, True)]
+    assert sorted(map(str, rows.filter("reading_id > 0").collect())) == sorted(map(str, decided.collect()))
+    assert stream.mark_arrivals(readings.limit(0), zones).isEmpty()
+
+
 def test_watermarked_close_matches_exact_close_without_late_rows(spark):
     root = tempfile.mkdtemp(prefix="wm-")
     landing, table, ckpt = (os.path.join(root, p) for p in ("landing", "table", "ckpt"))
