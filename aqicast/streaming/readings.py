@@ -104,7 +104,9 @@ def ingest_batch(table_dir: str) -> Callable[[DataFrame, int], None]:
         if earlier is not None and days:
             stored = earlier.filter(F.col("reading_day").isin(days)).select("reading_id")
             rows = rows.join(stored, "reading_id", "left_anti")
-        write_batch(rows.select(*READING_COLUMNS, "reading_day"), table_dir, batch_id, ["reading_day"])
+        # Dealt by id, every task would write a small file for every day, and later batches would open them all.
+        by_day = rows.select(*READING_COLUMNS, "reading_day").hint("rebalance", "reading_day")
+        write_batch(by_day, table_dir, batch_id, ["reading_day"])
         batch_rows.unpersist()
 
     return handle

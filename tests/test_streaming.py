@@ -36,6 +36,22 @@ def test_ingest_survives_restart_and_drops_repeats(spark, tiny_dir):
     assert got.count() == want.count() == got.select("reading_id").distinct().count()
 
 
+def test_ingest_writes_one_small_file_a_day_and_keeps_rows_without_values(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="ingest-files-"), "table")
+    start = dt.datetime(2024, 11, 1)
+    # made-up readings: each delivered twice, some without a site, county, instant or value
+    rows = [(i, None if i % 7 == 0 else 1, None if i % 5 == 0 else "X", start + dt.timedelta(hours=i), None if i % 3 == 0 else 4.0, None, start)
+            for i in range(240)]
+    rows.append((240, 1, "X", None, 4.0, None, start))
+    readings = spark.createDataFrame(rows + rows, stream.READINGS_SCHEMA)
+    handle = stream.ingest_batch(table)
+    handle(readings, 0)
+    handle(readings.filter("ts IS NOT NULL"), 1)
+    got = stream.read_ingested(spark, table)
+    assert got.exceptAll(readings.distinct()).isEmpty() and got.count() == len(rows)
+    assert len(got.inputFiles()) == 11
+
+
 def test_day_close_stream_equals_batch(spark, tiny_dir):
     root = tempfile.mkdtemp(prefix="close-")
     landing, state, ckpt = (os.path.join(root, p) for p in ("landing", "state", "ckpt"))
